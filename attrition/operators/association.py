@@ -29,17 +29,20 @@ def contingency_cells(df: DataFrame, columns: Sequence[str], label: str = LABEL)
     """(column, level, label, customers) for every level of each column and
     every label value present, absent pairs as 0.
 
-    The label values come from a pivot, so the zero cells are filled without a
-    cross join; the label must have few values (it is a class label).
+    The label values of each column are gathered into a small array per column
+    (a class label has few values) and joined to the column's levels on the
+    column name, so the zero cells are filled without a cross join.
     """
     long = df.select(F.col(label), *[F.col(c).cast("string").alias(c) for c in columns]) \
         .unpivot(label, list(columns), "column", "level")
     counts = long.groupBy("column", "level", label).agg(F.count(F.lit(1)).alias("_n"))
-    wide = counts.groupBy("column", "level").pivot(label).agg(F.sum("_n"))
-    label_cols = [c for c in wide.columns if c not in ("column", "level")]
-    return wide.unpivot(["column", "level"], label_cols, "_label", "customers").select(
-        "column", "level", F.col("_label").cast("bigint").alias(label),
-        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"))
+    labels = counts.groupBy("column").agg(F.array_sort(F.collect_set(label)).alias("_labels"))
+    levels = counts.select("column", "level").distinct()
+    grid = levels.join(F.broadcast(labels), "column") \
+        .select("column", "level", F.explode("_labels").alias(label))
+    return grid.join(counts, ["column", "level", label], "left").select(
+        "column", "level", F.col(label).cast("bigint").alias(label),
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("customers"))
 
 
 def chi_square_cells(cells: DataFrame, label: str = LABEL) -> DataFrame:
@@ -141,32 +144,57 @@ def skewness_after_log(df: DataFrame, flagged: Sequence[str]) -> DataFrame:
         .withColumn("improved", F.abs("skew_after") < F.abs("skew_before"))
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair, diagonal included, in one aggregation.
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
 
-    Each unordered pair is aggregated once (co-moments over rows where both
-    are present) and emitted in both orders; r is null for a constant column.
+def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson r for every ordered pair, diagonal included.
+
+    Two passes: the first finds each column's mean and whether it has missing
+    values; the second sums centred cross products for each unordered pair (one
+    plain sum per pair, so the aggregation stays small and numerically
+    stable). Columns with missing values fall back to co-moments over the rows
+    where both values are present. r is null for a constant column. The wide
+    expressions are passed as SQL text, one call for the whole projection.
     """
     cols = list(columns)
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [F.regr_sxy(y, x).alias(f"xy{tag}"), F.regr_sxx(y, x).alias(f"xx{tag}"),
-                     F.regr_syy(y, x).alias(f"yy{tag}")]
-            pairs.append((a, b, tag))
-    wide = df.agg(*aggs)
+    val = {c: f"CAST({_q(c)} AS DOUBLE)" for c in cols}
+    first = df.selectExpr(
+        "count(1) AS _n",
+        *[f"avg({val[c]}) AS m{i}" for i, c in enumerate(cols)],
+        *[f"count(CASE WHEN NOT isnan({val[c]}) THEN 1 END) AS k{i}"
+          for i, c in enumerate(cols)]).collect()[0]
+    complete = all(first[f"k{i}"] == first["_n"] for i in range(len(cols)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    if complete:
+        cen = [f"({val[c]} - CAST({float(first[f'm{i}'])!r} AS DOUBLE))"
+               if first[f"m{i}"] is not None else "CAST(NULL AS DOUBLE)"
+               for i, c in enumerate(cols)]
+        wide = df.selectExpr(*[f"sum({cen[i]} * {cen[j]}) AS s{i}_{j}" for i, j in pairs])
+
+        def parts(i, j):
+            return f"s{i}_{j}", f"s{i}_{i}", f"s{j}_{j}"
+    else:
+        aggs = []
+        for i, j in pairs:
+            x = f"nanvl({val[cols[i]]}, NULL)"
+            y = f"nanvl({val[cols[j]]}, NULL)"
+            aggs += [f"regr_sxy({y}, {x}) AS s{i}_{j}", f"regr_sxx({y}, {x}) AS x{i}_{j}",
+                     f"regr_syy({y}, {x}) AS y{i}_{j}"]
+        wide = df.selectExpr(*aggs)
+
+        def parts(i, j):
+            return f"s{i}_{j}", f"x{i}_{j}", f"y{i}_{j}"
     structs = []
-    for a, b, tag in pairs:
-        r = F.when((F.col(f"xx{tag}") > 0) & (F.col(f"yy{tag}") > 0),
-                   F.col(f"xy{tag}") / F.sqrt(F.col(f"xx{tag}") * F.col(f"yy{tag}")))
-        r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                    r.alias("r")))
-    return wide.select(F.inline(F.array(*structs)))
+    for i, j in pairs:
+        sxy, sxx, syy = parts(i, j)
+        r = (f"greatest(-1.0D, least(1.0D, CASE WHEN {sxx} > 0 AND {syy} > 0 "
+             f"THEN {sxy} / sqrt({sxx} * {syy}) END))")
+        structs.append(f"named_struct('col_a', '{cols[i]}', 'col_b', '{cols[j]}', 'r', {r})")
+        if i != j:
+            structs.append(f"named_struct('col_a', '{cols[j]}', 'col_b', '{cols[i]}', 'r', {r})")
+    return wide.selectExpr(f"inline(array({', '.join(structs)}))")
 
 
 def correlation_screen(matrix: DataFrame, label: str = LABEL, threshold: float = 0.80

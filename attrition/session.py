@@ -25,6 +25,7 @@ def build_session(master: str | None = None, app_name: str = "attrition",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     conf.update(extra or {})
     for key, value in conf.items():
