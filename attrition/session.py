@@ -63,3 +63,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def bounded_collect(df: DataFrame, limit: int, what: str) -> list:
+    """Collect fitted state to the driver, refusing more than ``limit`` rows.
+
+    Used only for small state (levels, model names, terms, trees) whose size
+    does not grow with the data; exceeding the bound is an error rather than
+    a silent driver-memory risk.
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"{what}: more than {limit} rows; refusing to collect to the driver")
+    return rows
