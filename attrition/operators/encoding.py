@@ -113,11 +113,21 @@ def encode(df: DataFrame, terms: Sequence[Term], keep: Sequence[str],
     return df.selectExpr(*[f"`{c}`" for c in keep], f"{vec} AS `{out}`")
 
 
+def balanced_sum(parts: Sequence[str]) -> str:
+    """Sum of SQL terms as a balanced tree, so a long sum stays shallow."""
+    if not parts:
+        return "0.0D"
+    if len(parts) == 1:
+        return parts[0]
+    mid = len(parts) // 2
+    return f"({balanced_sum(parts[:mid])} + {balanced_sum(parts[mid:])})"
+
+
 def linear_margin_sql(terms: Sequence[Term], numeric_fields: set[str]) -> str:
     parts = [dlit(intercept_of(terms))]
     parts += [f"coalesce({dlit(t.weight)} * {encoded_sql(t, numeric_fields)}, 0.0D)"
               for t in feature_terms(terms)]
-    return " + ".join(parts)
+    return balanced_sum(parts)
 
 
 def score_linear(df: DataFrame, terms: Sequence[Term], keep: Sequence[str],

@@ -162,12 +162,18 @@ _TXT = "CASE t.source_column " + " ".join(
     f"WHEN '{c}' THEN v.{c}" for c in _TEXT_SOURCES) + " END"
 
 
-def _encoded_cte(model: str) -> str:
+def _encoded_cte(model: str, source: str = "silver", key: str = "customer_id",
+                 completed: bool = False) -> str:
+    valid = f"valid AS (SELECT * FROM {source} WHERE NOT ({_VIOLATION}))"
+    if completed:
+        valid = (f"valid0 AS (SELECT * FROM {source} WHERE NOT ({_VIOLATION})),\n"
+                 "valid AS (SELECT * REPLACE (" + ", ".join(
+                     _default_sql(f) for f in profiles.PROFILE_OUTPUT_ORDER) + ") FROM valid0)")
     return f""",
-valid AS (SELECT * FROM silver WHERE NOT ({_VIOLATION})),
+{valid},
 t AS (SELECT * FROM model_terms WHERE model_name = '{model}'),
 enc AS (
-  SELECT v.customer_id, t.position, t.term, coalesce(t.weight, 0.0) AS weight,
+  SELECT v.{key} AS customer_id, t.position, t.term, coalesce(t.weight, 0.0) AS weight,
     CASE t.transform
       WHEN 'scale' THEN ({_NUM} - t.center) / t.scale
       WHEN 'log_scale' THEN (ln(1 + {_NUM}) - t.center) / t.scale

@@ -62,6 +62,9 @@ def assert_same(spark_df, con, sql: str, rel: float = 1e-9, abs_tol: float = 1e-
 
 
 def _plain(v):
+    import datetime
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if hasattr(v, "item"):
         return v.item()
     if isinstance(v, pd.Timestamp):
