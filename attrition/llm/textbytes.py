@@ -92,6 +92,18 @@ def lower(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which :func:`slice_hashes` reads the hash of any byte range."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _POWERS.upto(len(data) + 1)[0][:-1], out=sums[1:])
+    return sums
+
+
+def slice_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte range; equal bytes have equal hashes wherever they stand."""
+    return mix((sums[end] - sums[start]) * _POWERS.upto(len(sums))[1][start])
+
+
 class Words:
     """The words of some texts: byte ranges, hashes and the text each belongs to.
 
@@ -121,12 +133,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        if not len(self.start):
-            return np.zeros(0, dtype=np.uint64)
-        up, down = _POWERS.upto(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * up[:-1], out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * down[self.start])
+        return slice_hashes(byte_sums(self.data), self.start, self.end)
 
     def text(self, i: int, j: int) -> bytes:
         """Words ``i`` to ``j - 1``, joined by single spaces."""
