@@ -97,7 +97,7 @@ class BitMixer:
         odds = np.stack([self.table[s] for s in slots])
         return odds / 256, (odds != 0).sum(axis=0) * 8 + bit
 
-    def learn(self, grams: np.ndarray, counts: np.ndarray, rate: float = RATE, batch: int = 1024) -> np.ndarray:
+    def learn(self, grams: np.ndarray, counts: np.ndarray, rate: float = RATE, batch: int = 256) -> np.ndarray:
         """Weights after one online pass over ``grams``, which occur ``counts`` times."""
         w = self.weights.copy()
         for i in range(0, len(grams), batch):
@@ -168,7 +168,7 @@ def fit_mixer(docs: DataFrame, passes: int = PASSES, rate: float = RATE) -> BitM
     """
     grams = stored(gram_counts(docs), "grams")
     sc = docs.sparkSession.sparkContext
-    model = BitMixer(predictor_table(grams, "seen"), np.full((GATES, PREDICTORS), 1 / PREDICTORS))
+    model = BitMixer(predictor_table(grams, "seen"), np.full((GATES, PREDICTORS), 0.3))
     for turn in range(1, passes + 1):
         shared = sc.broadcast(model)
 
