@@ -120,7 +120,7 @@ def gram_counts(docs: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
             part = batch.column("part").to_numpy(zero_copy_only=False)
-            for i, j in segments(batch.column("text"), 8 << 20):
+            for i, j in segments(batch.column("text")):
                 packed, starts = contexts(Words(batch.column("text").slice(i, j - i)))
                 own = np.repeat(part[i:j], np.diff(starts)).astype(np.uint64)
                 found, n = np.unique(packed << np.uint64(1) | own, return_counts=True)
@@ -246,6 +246,7 @@ def score_texts(docs: DataFrame, train: str = "train") -> DataFrame:
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
         texts, rows = table["text"].combine_chunks(), []
+        grams, logs = np.zeros(0, np.uint64), np.zeros(0)
         tokens = known["token"].to_numpy().view(np.uint64)
         order = np.argsort(tokens)
         tokens, n = tokens[order], known["n"].to_numpy()[order]
@@ -254,9 +255,12 @@ def score_texts(docs: DataFrame, train: str = "train") -> DataFrame:
             c = n[np.searchsorted(tokens, token_rows(words))]
             first = words.first[:-1] + np.arange(j - i)
             packed, starts = contexts(words)
-            grams, back = np.unique(packed, return_inverse=True)
-            logs = shared.value.log_probability(grams)[back]
-            found = np.add.reduceat(logs, starts[:-1]) / _LN10
+            own, back = np.unique(packed, return_inverse=True)
+            fresh = np.setdiff1d(own, grams, assume_unique=True)
+            order = np.argsort(np.concatenate([grams, fresh]), kind="stable")
+            grams = np.concatenate([grams, fresh])[order]
+            logs = np.concatenate([logs, shared.value.log_probability(fresh)])[order]
+            found = np.add.reduceat(logs[np.searchsorted(grams, own)][back], starts[:-1]) / _LN10
             rows.append((words.count + 1, np.add.reduceat((c > 0).astype(np.int64), first),
                          np.add.reduceat(np.log10(c + 0.5), first) - (words.count + 1) * log_total,
                          found, -found * np.log2(10) / np.diff(starts)))

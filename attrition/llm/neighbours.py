@@ -1,8 +1,8 @@
 """Near-duplicate documents: a Jaccard join on word shingles.
 
 Equal sets of shingles are one class. Between classes the join finds every pair above the
-threshold in three steps. Two such sets always share one of their rarest shingles, so each
-set keeps only those and visits the groups where they occur. A group holds sets that have
+threshold in three steps. Two such sets always share some of their rarest shingles, so each
+set keeps only those and visits the groups where enough of them occur. A group holds sets that have
 a frequent one of them in common. In a group, linked sets form clusters with the union of
 their shingles; a set opens a cluster only if it shares enough with the union.
 """
@@ -22,6 +22,8 @@ from attrition.llm.frames import keep_columns, lookup, stored
 from attrition.llm.textbytes import Words, mix, segments, windows
 from attrition.sources.tables import read_table
 
+#: Rare shingles that two sets above the threshold have in common at least, unless they are tiny.
+COMMON = 4
 #: Slots of the table that tells rare shingles from common ones.
 RARITY_BITS = 20
 #: Slots of the filter that tells which sets may have a partner.
@@ -97,7 +99,8 @@ def rarest_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
         kept = []
         for _, s in fresh:
             ranks = np.lexsort((s, order.value[_top(s, RARITY_BITS)]))
-            kept.append(s[ranks[:len(s) + percent * len(s) // -100 + 1]])
+            least = -(percent * len(s) // -100)
+            kept.append(s[ranks[:len(s) - least + min(COMMON, least)]])
         sizes = [len(k) for k in kept]
         return pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(kept).view(np.int64)), pa.array(np.repeat([k for k, _ in fresh], sizes)),
@@ -155,20 +158,27 @@ def linked_pairs(keys: list[int], home: list[bool], sets: list[np.ndarray], perc
     return links
 
 
-def group_visits(shared: DataFrame) -> DataFrame:
+def group_visits(shared: DataFrame, percent: int) -> DataFrame:
     """``key``, ``group``, ``home`` and cell numbers: which sets meet where.
 
-    ``shared`` has a row for each rare shingle that several sets have. A set is at home in the
-    group of its most frequent one and visits groups before its own with which it shares any.
+    ``shared`` has a row for each rare shingle that several sets have, with the set's ``key``
+    and size ``n``. A set is at home in the group of its most frequent one and visits groups
+    before its own. It takes part where it shares ``COMMON`` of them with others there, or as
+    many as its smallest possible partner has to.
     """
     counted = shared.join(shared.groupBy("shingle").agg(F.count("*").alias("sets")), "shingle")
-    homes = stored(counted.groupBy("key").agg(F.max(F.struct("sets", "shingle"))["shingle"].alias("group")), "homes")
-    matrix = shared.join(homes, "key").select("shingle", "group").distinct()
-    visits = (shared.join(matrix, "shingle").select("key", "group").distinct()
-              .join(homes.withColumnRenamed("group", "own"), "key").where(F.col("group") <= F.col("own"))
+    homes = stored(counted.groupBy("key").agg(F.max(F.struct("sets", "shingle"))["shingle"].alias("own")), "homes")
+    placed = stored(shared.join(homes, "key"), "placed-shingles")
+    matrix = placed.select("shingle", F.col("own").alias("group")).distinct()
+    met = stored(placed.join(matrix, "shingle").where("group <= own"), "meetings")
+    several = met.groupBy("shingle", "group").agg(F.count("*").alias("sets")).where("sets > 1").drop("sets")
+    enough = F.least(F.lit(COMMON), F.ceil(F.col("n") * F.lit(percent * percent) / 10_000))
+    visits = (met.join(several, ["shingle", "group"])
+              .groupBy("key", "group", "own", "n").agg(F.count("*").alias("both")).where(F.col("both") >= enough)
               .select("key", "group", (F.col("group") == F.col("own")).alias("home")))
     visits = stored(visits, "visits")
-    sizes = visits.groupBy("group").agg(F.ceil(F.count("*") / CELL_SETS).cast("int").alias("cells"))
+    sizes = visits.groupBy("group").agg(F.count("*").alias("sets")).where("sets > 1").select(
+        "group", F.ceil(F.col("sets") / CELL_SETS).cast("int").alias("cells"))
     cell = F.pmod("key", "cells").cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("cells") - 1), lambda c: F.struct(
         F.least(c, "cell").alias("low"), F.greatest(c, "cell").alias("high")))
@@ -181,12 +191,12 @@ def similar_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     rare = rarest_shingles(docs, size, percent)
     several = stored(rare.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high"))
                      .where("low != high").select("shingle"), "shared-shingles")
-    shared = stored(rare.join(several, "shingle").select("shingle", "key").distinct(), "rare-shingles")
-    visits = group_visits(shared)
+    shared = stored(rare.join(several, "shingle").distinct(), "rare-shingles")
+    visits = stored(group_visits(shared, percent), "group-visits")
 
     slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
     wanted = docs.sparkSession.sparkContext.broadcast(_collected(
-        shared.select(slot.alias("slot"), F.lit(1).alias("value")).distinct(), FILTER_BITS))
+        visits.select(slot.alias("slot"), F.lit(1).alias("value")).distinct(), FILTER_BITS))
 
     def chosen(fresh):
         kept = [(k, s.tobytes()) for k, s in fresh if wanted.value[(k % (1 << 64)) >> (64 - FILTER_BITS)]]

@@ -150,7 +150,9 @@ def repeated_strips(found: DataFrame) -> DataFrame:
 
     def sort(table: pa.Table) -> pa.Table:
         low = table["half"][0]["low"].as_py()
-        rows = list(zip(table["before"].to_pylist(), table["after"].to_pylist()))
+        # Bytes that no string of this half reaches need no sorting.
+        rows = [(a[-_HALF + 1:], b) if low == 0 else (a, b[:_HALF])
+                for a, b in zip(table["before"].to_pylist(), table["after"].to_pylist())]
         bits = shared_starts(rows, low, _HALF - 1 if low == 0 else STRIP - 1) if len(rows) > 1 else [0]
         return table.select(["core", "before", "after"]).append_column("bits", pa.array(bits, pa.int32()))
 
