@@ -163,7 +163,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     first = df.selectExpr(
         "count(1) AS _n",
         *[f"avg({val[c]}) AS m{i}" for i, c in enumerate(cols)],
-        *[f"count(CASE WHEN NOT isnan({val[c]}) THEN 1 END) AS k{i}"
+        *[f"count(CASE WHEN {val[c]} IS NOT NULL AND NOT isnan({val[c]}) THEN 1 END) AS k{i}"
+          for i, c in enumerate(cols)],
+        *[f"min(nanvl({val[c]}, NULL)) = max(nanvl({val[c]}, NULL)) AS same{i}"
           for i, c in enumerate(cols)]).collect()[0]
     complete = all(first[f"k{i}"] == first["_n"] for i in range(len(cols)))
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
@@ -189,8 +191,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     structs = []
     for i, j in pairs:
         sxy, sxx, syy = parts(i, j)
-        r = (f"greatest(-1.0D, least(1.0D, CASE WHEN {sxx} > 0 AND {syy} > 0 "
-             f"THEN {sxy} / sqrt({sxx} * {syy}) END))")
+        if first[f"same{i}"] or first[f"same{j}"]:
+            sxx = "CAST(NULL AS DOUBLE)"
+        r = (f"CASE WHEN {sxx} > 0 AND {syy} > 0 "
+             f"THEN greatest(-1.0D, least(1.0D, {sxy} / sqrt({sxx} * {syy}))) END")
         structs.append(f"named_struct('col_a', '{cols[i]}', 'col_b', '{cols[j]}', 'r', {r})")
         if i != j:
             structs.append(f"named_struct('col_a', '{cols[j]}', 'col_b', '{cols[i]}', 'r', {r})")

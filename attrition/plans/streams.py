@@ -16,15 +16,17 @@ def _linear_terms(spark: SparkSession, tables_dir: str):
     return encoding.load_terms(read_table(spark, tables_dir, "model_terms"), LINEAR_MODEL)
 
 
-REQUEST_FILES = "score_requests*.parquet"
+def _request_files(tables_dir: str) -> str:
+    """A pattern for the request table, which may be one file or a folder of part files."""
+    return f"{tables_dir.rstrip('/')}/score_requests.parque[t]"
 
 
 def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the scoring stream over the request table until caught up and
     return the scored rows it appended."""
     base = new_output_path(spark, "request_scores")
-    q = rq.start_request_scoring(spark, tables_dir, _linear_terms(spark, tables_dir),
-                                 base, f"{base}/_checkpoint", file_filter=REQUEST_FILES)
+    q = rq.start_request_scoring(spark, _request_files(tables_dir), _linear_terms(spark, tables_dir),
+                                 base, f"{base}/_checkpoint")
     q.awaitTermination()
     return rq.read_output(spark, f"{base}/scored", rq.SCORED_SCHEMA)
 
@@ -32,8 +34,8 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_risk_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the hourly risk-count stream until caught up and return its table."""
     base = new_output_path(spark, "hourly_risk")
-    q = rq.start_hourly_risk_counts(spark, tables_dir, _linear_terms(spark, tables_dir),
-                                    base, f"{base}/_checkpoint", file_filter=REQUEST_FILES)
+    q = rq.start_hourly_risk_counts(spark, _request_files(tables_dir), _linear_terms(spark, tables_dir),
+                                    base, f"{base}/_checkpoint")
     q.awaitTermination()
     return rq.read_output(spark, f"{base}/hourly", rq.HOURLY_SCHEMA)
 
@@ -48,7 +50,7 @@ def score_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = rq.score_valid_requests(distinct_requests(spark, tables_dir),
                                      _linear_terms(spark, tables_dir),
                                      keep=["request_id", "requested_at", "source"])
-    monthly = scored.groupBy(F.trunc("requested_at", "month").alias("month"), "source").agg(
+    monthly = scored.groupBy(F.trunc(F.to_utc_timestamp("requested_at", F.current_timezone()), "month").alias("month"), "source").agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.sum("predicted").cast("bigint").alias("at_risk"),
         F.avg("probability").alias("mean_probability"))

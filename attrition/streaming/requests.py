@@ -1,12 +1,9 @@
 """Scoring requests as a stream: drop repeated deliveries, quarantine invalid
 profiles, complete and score the rest with the linear model.
 
-Repeated deliveries are identical rows, arrival time included, and requests
-arrive in arrival order. Deduplication therefore keys on ``request_id`` under
-a watermark on the arrival time ``received_at``: state for an id is kept for
-``dedupe_delay`` after its arrival and then dropped, so it stays bounded
-however long the stream runs. Event time (``requested_at``) is never used to
-drop rows, so requests that arrive days late are still scored.
+Repeated deliveries are identical rows. An id that was seen is kept in the
+checkpoint's state, so repeats are dropped however late they come, and no
+request is ever dropped because it is late.
 
 Outputs are written per micro-batch into folders named by batch id with
 overwrite, so a batch replayed after a failure replaces its own output instead
@@ -51,17 +48,18 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def start_request_scoring(spark: SparkSession, source: str, terms: Sequence[encoding.Term],
-                          out_dir: str, checkpoint: str, dedupe_delay: str = "1 hour",
+                          out_dir: str, checkpoint: str,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True, file_filter: str | None = None):
     """Start the scoring stream; returns the StreamingQuery.
 
     ``out_dir/scored`` receives scored requests and ``out_dir/quarantine``
-    each broken rule of an invalid request, one folder per micro-batch.
+    each broken rule of an invalid request, one folder per micro-batch. The ids
+    seen stay in the checkpoint's state, so a repeat is dropped however late it
+    comes and a late first delivery never is.
     """
     stream = read_request_stream(spark, source, max_files_per_trigger, file_filter)
-    unique = stream.withWatermark("received_at", dedupe_delay) \
-        .dropDuplicatesWithinWatermark(["request_id"])
+    unique = stream.dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -90,7 +88,7 @@ QUARANTINE_SCHEMA = "request_id bigint, field string, value string, rule string"
 
 
 def start_hourly_risk_counts(spark: SparkSession, source: str, terms: Sequence[encoding.Term],
-                             out_dir: str, checkpoint: str, dedupe_delay: str = "1 hour",
+                             out_dir: str, checkpoint: str,
                              max_files_per_trigger: int | None = None,
                              available_now: bool = True, file_filter: str | None = None):
     """Start the stream that keeps per-hour request and at-risk counts.
@@ -102,8 +100,7 @@ def start_hourly_risk_counts(spark: SparkSession, source: str, terms: Sequence[e
     own hour.
     """
     stream = read_request_stream(spark, source, max_files_per_trigger, file_filter)
-    unique = stream.withWatermark("received_at", dedupe_delay) \
-        .dropDuplicatesWithinWatermark(["request_id"])
+    unique = stream.dropDuplicates(["request_id"])
     scored = score_valid_requests(unique, terms, keep=["request_id", "requested_at"])
     hourly = scored.groupBy(F.date_trunc("hour", "requested_at").alias("hour_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),

@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from attrition.operators import association
 from attrition.functions.stats import chi2_upper_tail
 from attrition.plans import statistics as s
 from tests.oracle import assert_same, duck
@@ -90,3 +91,11 @@ def test_histogram_edges_match_numpy(spark):
     const = spark.createDataFrame([("c", 5.0), ("c", 5.0)], "column string, value double")
     rows = {r.bin: r for r in histograms(const).collect()}
     assert rows[15].rows == 2 and math.isclose(rows[0].lower, 4.5)
+
+
+def test_correlations_with_missing_values_and_a_constant_column(spark):
+    rows = [(1.0, 2.0, 0.1), (2.0, None, 0.1), (3.0, 5.0, 0.1), (4.0, 4.0, 0.1), (None, 9.0, 0.1), (6.0, 8.0, 0.1)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = {(r.col_a, r.col_b): r.r for r in association.correlation_matrix(df, ["a", "b", "c"]).collect()}
+    assert got["a", "b"] == pytest.approx(df.toPandas().corr().loc["a", "b"])
+    assert got["c", "c"] is None and got["a", "c"] is None
