@@ -110,7 +110,7 @@ def rarest_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def linked_pairs(keys: list[int], home: list[bool], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets which are connected by pairs above the threshold.
+    """Each set that has a partner above the threshold, with the smallest key it is connected to.
 
     Pairs of two visitors are left to the groups where one of them is at home. Sets come in
     order of size, so a partner seen earlier must share ``percent`` of the later one.
@@ -121,7 +121,6 @@ def linked_pairs(keys: list[int], home: list[bool], sets: list[np.ndarray], perc
     clusters_with = defaultdict(list)
     members: list[list[tuple[int, set]]] = []
     root: list[int] = []
-    links = []
 
     def top(c: int) -> int:
         while root[c] != c:
@@ -141,7 +140,6 @@ def linked_pairs(keys: list[int], home: list[bool], sets: list[np.ndarray], perc
             for other, theirs in members[c]:
                 both = len(own & theirs)
                 if (home[i] or home[other]) and 100 * both >= percent * (size + len(sets[other]) - both):
-                    links.append((keys[i], keys[other]))
                     if joined is None:
                         joined = c
                     else:
@@ -155,7 +153,11 @@ def linked_pairs(keys: list[int], home: list[bool], sets: list[np.ndarray], perc
         for t in own:
             if not clusters_with[t] or clusters_with[t][-1] != joined and joined not in clusters_with[t]:
                 clusters_with[t].append(joined)
-    return links
+    placed = [(keys[i], top(c)) for c, rows in enumerate(members) for i, _ in rows]
+    least: dict[int, int] = {}
+    for key, c in placed:
+        least[c] = min(key, least.get(c, key))
+    return [(key, least[c]) for key, c in placed if key != least[c]]
 
 
 def group_visits(shared: DataFrame, percent: int) -> DataFrame:
@@ -188,7 +190,7 @@ def group_visits(shared: DataFrame, percent: int) -> DataFrame:
 
 def similar_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``node`` and ``root`` of the set keys that are connected with others."""
-    rare = rarest_shingles(docs, size, percent)
+    rare = stored(rarest_shingles(docs, size, percent), "rarest-shingles")
     several = stored(rare.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high"))
                      .where("low != high").select("shingle"), "shared-shingles")
     shared = stored(rare.join(several, "shingle").distinct(), "rare-shingles")
@@ -228,13 +230,14 @@ def measured(docs: DataFrame, columns: list[str], size: int) -> DataFrame:
     return docs.select(*dict.fromkeys([*columns, "text"])).mapInArrow(run, schema)
 
 
-def duplicate_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def duplicate_sets(docs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """``__set``, ``component_id`` and ``first_set`` of the sets in components of several rows.
 
-    ``component_id`` is the component's smallest ``doc_id`` and ``first_set`` the set it has.
+    ``rows`` are the measured rows of ``docs``. ``component_id`` is the component's smallest
+    ``doc_id`` and ``first_set`` the set it has.
     """
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.col("__set").alias("of")))
-    sets = (measured(docs, ["doc_id"], size).where("n_shingles > 0")
+    sets = (rows.where("n_shingles > 0")
             .groupBy("__set").agg(least.alias("least"), F.count("*").alias("rows"))
             .join(similar_sets(docs, size, percent), F.col("__set") == F.col("node"), "left")
             .select("__set", "least", "rows", F.coalesce("root", "__set").alias("root")))
@@ -244,16 +247,24 @@ def duplicate_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         "__set", F.col("least.doc_id").alias("component_id"), F.col("least.of").alias("first_set")), "duplicate-sets")
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
+                    columns: list[str] | None = None) -> DataFrame:
     """Add ``n_shingles`` and ``component_id`` to every row of ``docs``.
 
     Two documents are linked if their sets of ``size``-word shingles (A-Z lower-cased) have a
     Jaccard similarity of at least ``percent`` hundredths. ``component_id`` is the smallest
     ``doc_id`` reachable over links. Documents without words are linked with nothing.
+
+    ``columns`` are those of ``docs`` to return, by default all. Without ``text`` the shingles
+    are counted once for both uses; texts are read again instead of being copied.
     """
-    keep = keep_columns(docs, ("n_shingles", "component_id"))
-    groups = lookup(duplicate_sets(docs, size, percent)).withColumn("__found", F.lit(True))
-    return measured(docs, keep, size).join(groups, "__set", "left").select(
+    keep = keep_columns(docs.select(*(columns or docs.columns)), ("n_shingles", "component_id"))
+    if "text" in keep or "doc_id" not in keep:
+        rows, facts = measured(docs, keep, size), measured(docs, ["doc_id"], size)
+    else:
+        rows = facts = stored(measured(docs, keep, size), "set-keys")
+    groups = lookup(duplicate_sets(docs, facts, size, percent)).withColumn("__found", F.lit(True))
+    return rows.join(groups, "__set", "left").select(
         *keep, "n_shingles", F.when(F.col("__found"), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
@@ -262,7 +273,8 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
 
     Documents without words all stay.
     """
-    groups = lookup(duplicate_sets(docs, size, percent)).withColumn("__found", F.lit(True))
+    groups = lookup(duplicate_sets(docs, measured(docs, ["doc_id"], size), size, percent)).withColumn(
+        "__found", F.lit(True))
     joined = measured(docs, docs.columns, size).join(groups, "__set", "left")
     first = joined.where((F.col("__set") == F.col("first_set")) & F.col("doc_id").eqNullSafe(F.col("component_id")))
     return joined.where("__found is null").unionByName(first.dropDuplicates(["__set"])).select(*docs.columns)
@@ -271,4 +283,4 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, at 85 % of four-word shingles."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return near_duplicates(docs, size=4, percent=85).select("doc_id", "n_shingles", "component_id")
+    return near_duplicates(docs, size=4, percent=85, columns=["doc_id"])

@@ -60,6 +60,8 @@ def test_near_duplicates_equal_all_pairs(docs):
     got = neighbours.near_duplicates(docs, size=4, percent=85)
     assert sorted(map(repr, ((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()))) == sorted(
         repr((r.doc_id, len(s), least[g])) for r, s, g in zip(rows, sets, group))
+    short = neighbours.near_duplicates(docs, size=4, percent=85, columns=["doc_id"])
+    assert sorted(map(repr, short.collect())) == sorted(map(repr, got.select(*short.columns).collect()))
     kept = neighbours.drop_near_duplicates(docs, size=4, percent=85)
     assert kept.columns == docs.columns
     assert kept.where("text like 'one%'").count() == 1
