@@ -97,20 +97,25 @@ def churn_class_comparison(scores: DataFrame, label: str = "churn", pred: str =
 
 
 def roc_auc(scores: DataFrame, label: str = "churn", prob: str = "probability",
-            model: str = MODEL, buckets: int = 1024) -> DataFrame:
+            model: str = MODEL, buckets: int = 256) -> DataFrame:
     """Exact area under the ROC curve per model, ties counting one half.
 
     AUC = sum over distinct scores s of pos(s) x (neg below s + neg(s) / 2),
     divided by positives x negatives. Positive and negative counts per
     distinct score are a partial aggregation; the running count of negatives
     below each score is taken over score ranges (a small table), then within
-    each range by a window partitioned by (model, range).
+    each range by a window partitioned by (model, range). Ranges are cut at
+    quantiles of the distinct scores, so each holds about as many of them
+    however closely the scores lie together.
     """
     s = scores.where(F.col(prob).isNotNull() & ~F.isnan(prob)) \
         .withColumn("_s", F.col(prob) + F.lit(0.0))
     per_score = s.groupBy(model, "_s").agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))
-    per_score = per_score.withColumn("_b", F.floor(F.col("_s") * buckets))
+    splits = [i / buckets for i in range(1, buckets)]
+    bounds = per_score.groupBy(model).agg(F.percentile_approx("_s", splits, 4 * buckets).alias("_bounds"))
+    per_score = per_score.join(F.broadcast(bounds), model) \
+        .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("_s")))).drop("_bounds")
     per_bucket = per_score.groupBy(model, "_b").agg(F.sum("_neg").alias("_bneg"))
     wb = Window.partitionBy(model).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_below_b", F.coalesce(F.sum("_bneg").over(wb), F.lit(0)))
@@ -128,15 +133,23 @@ def roc_auc(scores: DataFrame, label: str = "churn", prob: str = "probability",
 
 
 def approx_roc_auc(scores: DataFrame, label: str = "churn", prob: str = "probability",
-                   model: str = MODEL, bins: int = 10000) -> DataFrame:
-    """ROC-AUC from a curve binned into ``bins`` equal score ranges.
+                   model: str = MODEL, bins: int = 128) -> DataFrame:
+    """ROC-AUC from a curve binned at ``bins`` quantiles of each class's scores.
 
-    Scores in one range count as tied; the result differs from the exact AUC
-    by at most half the share of (positive, negative) pairs that share a range.
+    Scores in one range count as tied. A range holds at most 1 / ``bins`` of each
+    class, and scores equal to a cut have a range of their own, so the result
+    differs from the exact AUC by at most 1 / (2 x ``bins``), up to the error of
+    the quantile sketch.
     """
     s = scores.where(F.col(prob).isNotNull() & ~F.isnan(prob))
-    per_bin = s.groupBy(model, F.floor(F.col(prob) * bins).alias("_b")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))
+    positive, score = F.col(label) == 1, F.col(prob)
+    splits = [i / bins for i in range(1, bins)]
+    cuts = [F.coalesce(F.percentile_approx(F.when(side, score), splits, 10_000), F.array().cast("array<double>"))
+            for side in (positive, ~positive)]
+    bounds = s.groupBy(model).agg(F.array_union(*cuts).alias("_bounds"))
+    place = F.size(F.filter("_bounds", lambda b: b < score)) + F.size(F.filter("_bounds", lambda b: b <= score))
+    per_bin = s.join(F.broadcast(bounds), model).groupBy(model, place.alias("_b")).agg(
+        F.count_if(positive).alias("_pos"), F.count_if(~positive).alias("_neg"))
     w = Window.partitionBy(model).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bin = per_bin.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
     agg = per_bin.groupBy(model).agg(

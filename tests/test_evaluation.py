@@ -45,6 +45,16 @@ def test_auc_ties_and_invariance(spark):
     assert abs(roc_auc(squashed).collect()[0].auc - got.auc) < 1e-12
 
 
+def test_auc_of_scores_close_together(spark):
+    from attrition.operators.metrics import approx_roc_auc, roc_auc
+    rows = spark.range(20_000).selectExpr(
+        "'m' AS model_name", "CAST(id % 100 = 0 AND id > 5000 AS BIGINT) AS churn", "id * 1e-10 AS probability")
+    positives = list(range(5100, 20_000, 100))
+    exact = sum(p - k for k, p in enumerate(positives)) / (len(positives) * (20_000 - len(positives)))
+    assert abs(roc_auc(rows).collect()[0].auc - exact) < 1e-12
+    assert abs(approx_roc_auc(rows).collect()[0].auc - exact) <= 0.005
+
+
 def test_best_model_tie_goes_to_earlier_candidate(spark):
     from attrition.operators.metrics import rank_models
     df = spark.createDataFrame([("boosted_weighted", 0.8), ("logreg_balanced", 0.8),
