@@ -9,7 +9,6 @@ state brought to the driver is that small fitted table, through
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -29,13 +28,6 @@ def _nullify_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*[missing_as_null(c, types[c]).alias(c) for c in columns])
 
 
-def missing_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """Missing values per column, in one pass."""
-    clean = _nullify_missing(df, columns)
-    row = clean.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
-    return {c: int(row[c]) for c in columns}
-
-
 # --- median filling -------------------------------------------------------------------
 
 def fit_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -191,7 +183,3 @@ def terms_frame(spark, terms: Sequence[Term]) -> DataFrame:
     return spark.createDataFrame(
         [(t.position, t.term, t.source_column, t.transform, t.level, t.center, t.scale)
          for t in terms], schema)
-
-
-def is_number(x) -> bool:
-    return isinstance(x, (int, float)) and not (isinstance(x, float) and math.isnan(x))

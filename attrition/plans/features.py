@@ -110,7 +110,7 @@ def preprocess_recipe_a(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preprocess_recipe_b(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every silver customer as its recipe B feature vector, with the label."""
-    silver = silver_table(spark, tables_dir).cache()
+    silver = write_and_verify(silver_table(spark, tables_dir), new_output_path(spark, "silver"))
     return encoding.encode(silver, fit_recipe_b(silver), [KEY, LABEL])
 
 
