@@ -34,6 +34,8 @@ PASSES = 3
 RATE = 0.3
 #: Text bytes that are scored together; a block needs the counts of its own words only.
 BLOCK_BYTES = 16 << 20
+#: Text bytes whose equal contexts are put together before they are counted or scored.
+MERGED_BYTES = 2 << 20
 END_WORD = np.uint64(0x1F0A1F0A1F0A1F0A)
 _LN10 = np.log(10)
 
@@ -120,7 +122,7 @@ def gram_counts(docs: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
             part = batch.column("part").to_numpy(zero_copy_only=False)
-            for i, j in segments(batch.column("text")):
+            for i, j in segments(batch.column("text"), MERGED_BYTES):
                 packed, starts = contexts(Words(batch.column("text").slice(i, j - i)))
                 own = np.repeat(part[i:j], np.diff(starts)).astype(np.uint64)
                 found, n = np.unique(packed << np.uint64(1) | own, return_counts=True)
@@ -198,7 +200,7 @@ def token_rows(words: Words) -> np.ndarray:
 def count_tokens(texts: pa.Array, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens of ``texts`` and how often each occurs in those with weight 1."""
     tokens, counts = [np.zeros(0, np.uint64)], [np.zeros(0)]
-    for i, j in segments(texts):
+    for i, j in segments(texts, MERGED_BYTES):
         words = Words(texts.slice(i, j - i))
         found, back = np.unique(token_rows(words), return_inverse=True)
         tokens.append(found)
@@ -250,7 +252,7 @@ def score_texts(docs: DataFrame, train: str = "train") -> DataFrame:
         tokens = known["token"].to_numpy().view(np.uint64)
         order = np.argsort(tokens)
         tokens, n = tokens[order], known["n"].to_numpy()[order]
-        for i, j in segments(texts):
+        for i, j in segments(texts, MERGED_BYTES):
             words = Words(texts.slice(i, j - i))
             c = n[np.searchsorted(tokens, token_rows(words))]
             first = words.first[:-1] + np.arange(j - i)

@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE_BYTES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
-SEGMENT_BYTES = 2 << 20
+#: Text bytes that are worked on at once; the arrays for them take about fifty times as much.
+SEGMENT_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
