@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrition.llm.frames import add_columns, stored
+from attrition.llm.frames import add_columns, limit_batches, stored
 from attrition.llm.textbytes import (SPACE_BYTES, as_bytes, byte_sums, mix, segments,
                                      slice_hashes)
 from attrition.sources.tables import read_table
@@ -67,7 +67,7 @@ def chunk_rows(docs: DataFrame) -> DataFrame:
                      pa.array((np.arange(len(starts)) - first[owner]).astype(np.int32))],
                     names=["digest", "doc", "chunk"])
 
-    return docs.select("doc", "text").mapInArrow(cut, "digest long, doc long, chunk int")
+    return limit_batches(docs).select("doc", "text").mapInArrow(cut, "digest long, doc long, chunk int")
 
 
 def remove_repeats(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:

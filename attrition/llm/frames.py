@@ -13,6 +13,15 @@ from attrition.session import new_output_path
 
 #: Rows of a two-column table that may be broadcast (a few tens of MB).
 BROADCAST_ROWS = 1_000_000
+#: Bytes of one Arrow batch. Spark's own limit lets 10,000 long texts fill tens of MB,
+#: several times over in the JVM and in Python.
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(df: DataFrame) -> DataFrame:
+    """``df``, after Arrow batches are limited to ``BATCH_BYTES`` for the rest of its session."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{BATCH_BYTES}b")
+    return df
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -22,7 +31,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     re-computation, and its file sizes let the optimiser choose its joins.
     """
     path = new_output_path(df.sparkSession, name)
-    df.write.parquet(path)
+    limit_batches(df).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -56,4 +65,4 @@ def add_columns(df: DataFrame, fields: Sequence[tuple[str, T.DataType]],
             new = compute(batch)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *new], names=names)
 
-    return df.mapInArrow(run, schema)
+    return limit_batches(df).mapInArrow(run, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.llm.components import connected_components
-from attrition.llm.frames import keep_columns, lookup, stored
+from attrition.llm.frames import keep_columns, limit_batches, lookup, stored
 from attrition.llm.textbytes import Words, mix, segments, windows
 from attrition.sources.tables import read_table
 
@@ -64,30 +64,38 @@ def _collected(slots: DataFrame, bits: int) -> np.ndarray:
     return out
 
 
+def _fresh_sets(batches, size: int):
+    """For each batch the key and shingles of the sets that this task sees for the first time."""
+    seen = set()
+    for batch in batches:
+        fresh = []
+        for s in shingle_sets(batch.column("text"), size):
+            key = set_key(s)
+            if len(s) and key not in seen:
+                seen.add(key)
+                fresh.append((key, s))
+        if fresh:
+            yield fresh
+
+
 def _each_set(docs: DataFrame, size: int, schema: str, rows) -> DataFrame:
-    """Run ``rows`` over the sets of each batch that this task sees for the first time."""
-    def run(batches):
-        seen = set()
-        for batch in batches:
-            fresh = []
-            for s in shingle_sets(batch.column("text"), size):
-                key = set_key(s)
-                if len(s) and key not in seen:
-                    seen.add(key)
-                    fresh.append((key, s))
-            if fresh:
-                yield rows(fresh)
-    return docs.select("text").mapInArrow(run, schema)
+    """Run ``rows`` over the sets of each batch that its task has not seen before."""
+    return limit_batches(docs).select("text").mapInArrow(
+        lambda batches: map(rows, _fresh_sets(batches, size)), schema)
 
 
 def rarity(docs: DataFrame, size: int) -> np.ndarray:
     """For each slot of shingles the logarithm of how often it occurs, over all texts."""
-    def count(fresh):
-        n = np.bincount(np.concatenate([_top(s, RARITY_BITS) for _, s in fresh]), minlength=1 << RARITY_BITS)
+    def count(batches):
+        n = np.zeros(1 << RARITY_BITS, dtype=np.int64)
+        for fresh in _fresh_sets(batches, size):
+            for _, s in fresh:
+                np.add.at(n, _top(s, RARITY_BITS), 1)
         slots = np.flatnonzero(n)
-        return pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(n[slots])], names=["slot", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(n[slots])], names=["slot", "n"])
 
-    counts = _each_set(docs, size, "slot int, n long", count).groupBy("slot").agg(F.sum("n").alias("n"))
+    counts = limit_batches(docs).select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(
+        F.sum("n").alias("n"))
     return _collected(counts.select("slot", F.floor(4 * F.log2("n")).cast("int").alias("value")), RARITY_BITS)
 
 

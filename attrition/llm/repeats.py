@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrition.llm.frames import add_columns, stored
+from attrition.llm.frames import add_columns, limit_batches, stored
 from attrition.llm.suffixes import suffix_array
 from attrition.llm.textbytes import as_bytes, byte_sums, mix, segments, slice_hashes
 from attrition.sources.tables import read_table
@@ -65,7 +65,7 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
                 fresh = np.flatnonzero(np.diff(found, prepend=-1))
                 yield pa.RecordBatch.from_arrays([pa.array(keys[fresh].view(np.int64))], names=["key"])
 
-    twice = docs.select("text").mapInArrow(list_anchors, "key long").groupBy("key").count().where("count > 1")
+    twice = limit_batches(docs).select("text").mapInArrow(list_anchors, "key long").groupBy("key").count().where("count > 1")
 
     def slots(batches):
         for batch in batches:

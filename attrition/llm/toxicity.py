@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrition.llm.frames import add_columns, lookup
+from attrition.llm.frames import add_columns, limit_batches, lookup
 from attrition.llm.linear import (Calibration, Grams, Sparse, calibrate, fit_logistic,
                                   log_count_ratios)
 from attrition.sources.tables import read_table
@@ -60,7 +60,7 @@ def class_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             [pa.array(slots, pa.int64()), pa.array(sums[0][slots]), pa.array(sums[1][slots])],
             names=["slot", "clean", "toxic"])
 
-    table = (labelled.select("text", "label").mapInArrow(count, "slot long, clean long, toxic long")
+    table = (limit_batches(labelled).select("text", "label").mapInArrow(count, "slot long, clean long, toxic long")
              .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
     out = np.zeros((2, 1 << GRAMS.bits))
     for k, name in enumerate(("clean", "toxic")):
