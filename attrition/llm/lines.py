@@ -68,8 +68,8 @@ def text_rules(docs: DataFrame) -> DataFrame:
     return repeated_words(found).drop("words").withColumn("base_failed", failed)
 
 
-def boilerplate_words(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
-    """``__text`` and ``boilerplate_words`` of the texts with lines above ``limit``.
+def boilerplate_lines(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
+    """``__text`` and ``__common`` (positions from 0) of the texts with lines above ``limit``.
 
     ``docs`` has ``__text`` (a hash of host and text), ``host`` and ``text``. Lines are
     compared in lower case and with single spaces. Copies of a text on a host are one
@@ -77,33 +77,38 @@ def boilerplate_words(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     """
     line = F.trim(F.regexp_replace(F.lower("line"), r"[\x20\x09-\x0D]+", " "))
     rows = (docs.select("__text", "host", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
-            .select("__text", "at", F.xxhash64("host", line).alias("key"), line.alias("line"))
-            .where("line != ''")
-            .select("__text", "at", "key", (F.length("line") - F.length(without(F.col("line"), " ")) + 1).alias("n")))
+            .select("__text", "at", "host", line.alias("line")).where("line != ''")
+            .select("__text", "at", F.xxhash64("host", "line").alias("key")))
     rows = stored(rows.distinct(), "lines")
     common = stored(rows.select("key", "__text").distinct().groupBy("key").count()
                     .where(F.col("count") > limit).select("key"), "common-lines")
-    return rows.join(common, "key").groupBy("__text").agg(F.sum("n").alias("boilerplate_words"))
+    return rows.join(common, "key").groupBy("__text").agg(F.collect_list("at").alias("__common"))
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limit: int = LINE_LIMIT,
                         least_left: float = LEAST_LEFT) -> DataFrame:
-    """Add counts, ``base_failed``, ``boilerplate_words`` and ``kept`` to every row of ``docs``.
+    """Take boilerplate lines out of ``text`` and judge every row of ``docs``.
 
-    Columns of ``docs`` with these names are replaced. Rows without a host form one host.
+    Adds the counts of the text as it was, ``base_failed``, ``boilerplate_words`` (words taken
+    out) and ``kept``. Columns of ``docs`` with these names are replaced. Rows without a host
+    form one host.
     """
     keyed = docs.withColumn("__text", F.xxhash64(F.col(host), "text"))
-    common = boilerplate_words(keyed.select("__text", F.col(host).alias("host"), "text"), limit)
-    found = text_rules(keyed).drop("text", "boilerplate_words").join(stored(common, "boilerplate"), "__text", "left")
-    lost = F.coalesce("boilerplate_words", F.lit(0).cast("long"))
-    return found.drop("__text").withColumns({
-        "boilerplate_words": lost,
-        "kept": ~F.col("base_failed") & (F.col("n_words") - lost >= least_left * F.col("n_words"))})
+    common = boilerplate_lines(keyed.select("__text", F.col(host).alias("host"), "text"), limit)
+    found = text_rules(keyed).drop("boilerplate_words").join(stored(common, "boilerplate"), "__text", "left")
+    found = found.withColumn("__lines", F.when(F.col("__common").isNotNull(), F.split("text", "\n", -1)))
+    places = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__common")
+    left = F.array_join(F.transform(places, lambda at: F.get("__lines", at)), "\n")
+    found = found.withColumn("text", F.when(F.col("__common").isNull(), F.col("text")).otherwise(left))
+    n_left = F.when(F.col("__common").isNull(), F.col("n_words")).otherwise(F.regexp_count("text", F.lit(WORD)))
+    found = found.withColumn("boilerplate_words", F.col("n_words") - n_left)
+    kept = ~F.col("base_failed") & (F.col("n_words") - F.col("boilerplate_words") >= least_left * F.col("n_words"))
+    return found.withColumn("kept", kept).drop("__text", "__common", "__lines")
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The counts and the verdict on every document; its source is the host."""
+    """Every document without its boilerplate lines, with the counts and the verdict; its source is the host."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return apply_quality_rules(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "boilerplate_words")
+        "boilerplate_words", "text")

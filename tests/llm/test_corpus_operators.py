@@ -128,6 +128,17 @@ def test_boilerplate_lines_deplete_documents(spark):
     assert kept.pop(99) and not any(kept.values())
 
 
+def test_boilerplate_lines_leave_the_text(spark):
+    body = " ".join(f"w{i}" for i in range(30))
+    rows = [(i, f"Home  | About\n{body} {i}\n\n last {i}\nhome | about ", "h") for i in range(5)]
+    rows += [(9, f"home | about\n{body}", "other"), (10, None, "h"), (11, "home | about", "h")]
+    got = {r.doc_id: r for r in lines.apply_quality_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), limit=4).collect()}
+    assert [got[i].text for i in range(5)] == [f"{body} {i}\n\n last {i}" for i in range(5)]
+    assert got[0].boilerplate_words == 6 and got[0].kept and got[0].n_words == 39
+    assert (got[9].text, got[10].text, got[11].text) == (rows[5][1], None, "")
+
+
 def test_url_rules_and_odd_urls(spark):
     rows = [(1, "http://A.Example.com/en/x?q"), (2, "https://www.example.com/en/"), (3, "x.net/es/"), (4, None),
             (5, "http://b.net/fr/1#a"), (6, "http://notexample.com/en/"), (7, "ftp://com")]
