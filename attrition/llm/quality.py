@@ -1,8 +1,8 @@
 """Document quality by co-training.
 
 Two classifiers look at different sides of a document: one at character n-grams of the
-text, one at its metadata and layout. Each round, each gives the unlabelled documents it
-is surest about to the other as training rows. In the end both are calibrated on labelled
+text, one at its metadata and layout. Each round, both score all unlabelled documents, and
+each gives some of those it is surest about to the other as training rows. In the end both are calibrated on labelled
 documents that neither was trained on, and their evidence is combined.
 """
 
@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrition.llm.frames import add_columns, lookup
+from attrition.llm.frames import add_columns, limit_batches, lookup, stored
 from attrition.llm.linear import Calibration, Grams, Sparse, calibrate, fit_logistic, sigmoid
 from attrition.llm.textbytes import Words, segments
 from attrition.sources.tables import read_table
 
-#: Labelled and unlabelled documents that the classifiers are fitted on.
+#: Labelled documents that the classifiers are fitted on.
 FIT_ROWS = 3000
 ROUNDS = 3
-#: Share of the remaining unlabelled documents that one view teaches the other in a round.
+#: Share of the remaining unlabelled documents that a view is surest about in a round.
 TAUGHT = 0.1
+#: Of those, at most so many are drawn to teach the other view.
+TAUGHT_ROWS = 1000
 
 TEXT_GRAMS = Grams(sizes=(3,), bits=16, fold=False)
 META_SIZE = 1 << 12
@@ -71,65 +73,93 @@ class QualityModel:
         return sigmoid(odds[0] + odds[1] - self.prior)
 
 
-def _take(x: Sparse, rows: np.ndarray) -> Sparse:
-    return Sparse([(x.slots[x.ends[i]:x.ends[i + 1]], x.values[x.ends[i]:x.ends[i + 1]]) for i in rows])
-
-
-def co_train(text: Sparse, meta: Sparse, labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """Co-train on rows seen in both views; ``labels`` is 0, 1 or NaN where unknown.
+def view_rows(docs: DataFrame) -> tuple[list[list], np.ndarray, pa.Table]:
+    """The features of ``docs`` in both views, their ``label``, and their ``__key`` and ``view``."""
+    def features(batches):
+        for batch in batches:
+            both = [[(s.astype(np.int32).tobytes(), v.tobytes()) for s, v in found]
+                    for found in (TEXT_GRAMS.rows(batch.column("text")), metadata(batch))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[k] for x in view], pa.binary()) for view in both for k in (0, 1)]
+                + [batch.column(c) for c in ("label", "__key", "view")], names=["a", "b", "c", "d", "label", "__key", "view"])
 
-    Every fourth labelled row is kept for the calibration.
-    """
-    known = np.flatnonzero(~np.isnan(labels))
-    checks, start = known[::4], np.setdiff1d(known, known[::4])
-    views, sizes = (text, meta), (1 << TEXT_GRAMS.bits, META_SIZE)
-    rows = [start, start]
-    targets = [labels[start], labels[start]]
-    for turn in range(rounds + 1):
-        fits = [fit_logistic(_take(v, r), y, n, steps=60) for v, r, y, n in zip(views, rows, targets, sizes)]
-        if turn == rounds or not len(start) or labels[start].min() == labels[start].max():
-            break
-        share = labels[start].mean()
-        for k, (weights, bias) in enumerate(fits):
-            free = np.setdiff1d(np.flatnonzero(np.isnan(labels)), rows[1 - k])
-            margins = views[k].dot(weights)[free] + bias
-            order = free[np.argsort(margins, kind="stable")]
-            bad, good = int(len(free) * TAUGHT * (1 - share)), int(len(free) * TAUGHT * share)
-            taught = np.concatenate([order[:bad], order[len(order) - good:]])
-            rows[1 - k] = np.concatenate([rows[1 - k], taught])
-            targets[1 - k] = np.concatenate([targets[1 - k], np.zeros(bad), np.ones(good)])
-    y = labels[checks]
-    found = [(w, calibrate(v.dot(w)[checks], y)) for v, (w, _) in zip(views, fits)]
-    prior = (y.sum() + 1) / (len(y) + 2)
-    return QualityModel(*found[0], *found[1], float(np.log(prior / (1 - prior))))
+    found = limit_batches(docs).mapInArrow(
+        features, "a binary, b binary, c binary, d binary, label double, __key long, view int").toArrow()
+    views = [[(np.frombuffer(s.as_py(), np.int32), np.frombuffer(v.as_py(), np.float32))
+              for s, v in zip(found[slots], found[values])] for slots, values in (("a", "b"), ("c", "d"))]
+    return views, found["label"].to_numpy().astype(float), found.select(["__key", "view"])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
-    """Fit on ``fit_rows`` labelled and as many unlabelled documents, drawn by hash.
+def surest_documents(docs: DataFrame, known: DataFrame, weights: list[np.ndarray], taught: list[np.ndarray],
+                     share: float, limit: int = TAUGHT_ROWS) -> DataFrame:
+    """``__key``, ``view`` and ``label`` of documents that a view is surest about.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1: good). Rows without a value count as
-    unlabelled; of several labels for one id the lowest counts.
+    Every document of ``docs`` without a label in ``known`` is scored, and the margins that
+    count as sure are quantiles over all of them. ``limit`` documents of each view are drawn by
+    hash from those beyond, ``share`` of them good. ``taught`` has the keys each view gave before.
     """
-    known = (labels.where("quality is not null and doc_id is not null")
-             .groupBy("doc_id").agg(F.min(F.col("quality").cast("double")).alias("label")))
-    facts = [c for c in ("lang", "source") if c in docs.columns]
-    rows = docs.select("doc_id", "text", *facts).join(lookup(known), "doc_id", "left")
-    order = F.xxhash64("doc_id", "text")
-    rows = rows.where("label is not null").orderBy(order).limit(fit_rows).unionByName(
-        rows.where("label is null").orderBy(order).limit(fit_rows))
+    shared = docs.sparkSession.sparkContext.broadcast((weights, taught))
 
-    def features(batches):
+    def score(batches):
         for batch in batches:
-            both = [[(s.astype(np.int32).tobytes(), v.tobytes()) for s, v in found]
-                    for found in (TEXT_GRAMS.rows(batch.column("text")), metadata(batch))]
+            (text, meta), old = shared.value
+            margins = TEXT_GRAMS.means(batch.column("text"), text), Sparse(metadata(batch)).dot(meta)
+            keys = batch.column("__key").to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x[k] for x in view], pa.binary()) for view in both for k in (0, 1)]
-                + [batch.column("label")], names=["a", "b", "c", "d", "label"])
+                [batch.column("doc_id"), batch.column("__key")]
+                + [pa.array(m, pa.float64(), mask=np.isin(keys, o)) for m, o in zip(margins, old)],
+                names=["doc_id", "__key", "0", "1"])
+
+    schema = docs.select("doc_id", "__key").schema.add("0", "double").add("1", "double")
+    scored = stored(limit_batches(docs).mapInArrow(score, schema).join(known, "doc_id", "left_anti").drop("doc_id"), "margins")
+    ranks = [TAUGHT * (1 - share), 1 - TAUGHT * share]
+    facts = scored.agg(*(f(k) for k in ("0", "1") for f in (F.count, lambda c: F.percentile_approx(c, ranks)))).first()
+    drawn = scored.select("__key", F.lit(0).alias("view"), F.lit(0.0).alias("label")).limit(0)
+    for k in (0, 1):
+        n, edges = facts[2 * k], facts[2 * k + 1]
+        if not n:
+            continue
+        margin, rows = F.col(str(k)), min(limit, int(n * TAUGHT))
+        for label, sure, part in ((0.0, (margin <= edges[0]) & (margin < edges[1]), 1 - share),
+                                  (1.0, (margin >= edges[1]) & (margin > edges[0]), share)):
+            drawn = drawn.unionByName(scored.where(sure).select("__key").distinct().orderBy("__key").limit(
+                int(rows * part)).select("__key", F.lit(k).alias("view"), F.lit(label).alias("label")))
+    return drawn
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, rounds: int = ROUNDS) -> QualityModel:
+    """Co-train on ``fit_rows`` labelled documents, drawn by hash, and all unlabelled ones.
 
-    found = rows.mapInArrow(features, "a binary, b binary, c binary, d binary, label double").toArrow()
-    views = [Sparse([(np.frombuffer(s.as_py(), np.int32), np.frombuffer(v.as_py(), np.float32))
-                     for s, v in zip(found[slots], found[values])]) for slots, values in (("a", "b"), ("c", "d"))]
-    return co_train(*views, found["label"].to_numpy().astype(float))
+    ``labels`` has ``doc_id`` and ``quality`` (1: good). Rows without a value count as
+    unlabelled; of several labels for one id the lowest counts. Every fourth labelled row is
+    kept for the calibration.
+    """
+    known = lookup(labels.where("quality is not null and doc_id is not null")
+                   .groupBy("doc_id").agg(F.min(F.col("quality").cast("double")).alias("label")))
+    facts = [c for c in ("lang", "source") if c in docs.columns]
+    docs = docs.select("doc_id", "text", *facts, F.xxhash64("doc_id", "text").alias("__key"))
+    views, y, _ = view_rows(docs.join(known, "doc_id").orderBy("__key").limit(fit_rows).withColumn("view", F.lit(0)))
+    sizes = (1 << TEXT_GRAMS.bits, META_SIZE)
+    start = np.arange(len(y)) % 4 > 0
+    rows = [[row for row, own in zip(view, start) if own] for view in views]
+    targets, taught = [y[start], y[start]], [np.zeros(0, np.int64), np.zeros(0, np.int64)]
+    for turn in range(rounds + 1):
+        fits = [fit_logistic(Sparse(r), t, n, steps=60)[0] for r, t, n in zip(rows, targets, sizes)]
+        if turn == rounds or not start.any() or y[start].min() == y[start].max():
+            break
+        sure = stored(surest_documents(docs, known, fits, taught, float(y[start].mean())), "taught")
+        new, label, source = view_rows(docs.join(F.broadcast(sure), "__key").dropDuplicates(["__key", "view"]))
+        keys, teacher = source["__key"].to_numpy(), source["view"].to_numpy()
+        for k in (0, 1):
+            own = np.flatnonzero(teacher == k)
+            rows[1 - k] += [new[1 - k][i] for i in own]
+            targets[1 - k] = np.concatenate([targets[1 - k], label[own]])
+            taught[k] = np.concatenate([taught[k], keys[own]])
+    checks = [Sparse([row for row, own in zip(view, start) if not own]) for view in views]
+    y = y[~start]
+    found = [(w, calibrate(v.dot(w), y)) for v, w in zip(checks, fits)]
+    prior = (y.sum() + 1) / (len(y) + 2)
+    return QualityModel(*found[0], *found[1], float(np.log(prior / (1 - prior))))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,16 @@ def test_classifiers_learn_and_score_every_row(spark, docs):
     assert toxicity.score_toxicity(marked, nothing).select("toxicity").distinct().count() == 1
 
 
+def test_all_unlabelled_documents_take_part_in_co_training(spark):
+    # Made-up texts: labelled ones differ in their source only, the others in their words too.
+    rows = [(i, "plain text", "en", "ab"[i % 2]) for i in range(16)]
+    rows += [(i, ("quokka", "zebra")[i % 2] + f" {i}", "en", "ab"[i % 2]) for i in range(16, 400)]
+    labels = spark.range(16).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("quality"))
+    model = quality.fit_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), labels, 16)
+    bad, good = quality.TEXT_GRAMS.means(pa.array(["quokka", "zebra"]), model.text)
+    assert good > bad + 0.1
+
+
 def test_language_model_scores_are_probabilities(docs, texts):
     rows = score_texts(docs.withColumn("train", F.coalesce(F.col("doc_id") % 5 != 1, F.lit(True)))).collect()
     assert len(rows) == docs.count()
