@@ -128,10 +128,13 @@ class BytePairs:
             self.recent[word] = found
         return found
 
-    def encode(self, text: str) -> list[int]:
-        """The token ids of ``text``; special tokens written out in it count as such."""
+    def encode(self, text: str, special: bool = True) -> list[int]:
+        """The token ids of ``text``.
+
+        Special tokens written out in it count as such, or as plain text if not ``special``.
+        """
         out: list[int] = []
-        for i, part in enumerate(self.cut_special.split(text)):
+        for i, part in enumerate(self.cut_special.split(text) if special else [text]):
             if i % 2:
                 out.append(self.special[part])
                 continue
