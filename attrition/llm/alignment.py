@@ -88,7 +88,7 @@ class Vocabularies:
             text = " " + texts[i]
             if b"".join(map(self.right_bytes.__getitem__, ids)) == text.encode():
                 right[i] = np.array(ids, dtype=np.int64)
-                left[i] = (np.array(self.pairs.encode(text, special=False)) if len(text) > LONG_TEXT
+                left[i] = (self.pairs.encode(text, special=False) if len(text) > LONG_TEXT
                            else self.left.encode_to_numpy(text, disallowed_special=())).astype(np.int64)
         return left, right
 

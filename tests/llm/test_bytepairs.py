@@ -1,5 +1,6 @@
 """Byte-pair tokens against the tokenizers library, on made-up texts."""
 
+import hashlib
 import os
 import random
 
@@ -37,6 +38,15 @@ def test_tokens_and_text_equal_the_library(spark, library, texts):
         assert r.decoded == (r.text or "")
 
 
+def test_digests(spark, tmp_path, library, texts):
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = tokenized_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for r, text in zip(rows, texts, strict=True):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert tuple(r) == (r.doc_id, len(ids), hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in ids)).hexdigest(),
+                            hashlib.sha256((text or "").encode()).hexdigest())
+
+
 def test_any_ids_decode_like_the_library(library):
     pairs, draw = BytePairs(open(FILE, encoding="utf-8").read()), random.Random(4)
     for _ in range(2000):
