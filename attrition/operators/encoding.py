@@ -163,6 +163,19 @@ def top_linear_contributions(df: DataFrame, terms: Sequence[Term], key: str, k:
         "_c.contribution AS contribution")
 
 
+def raising_fields_sql(terms: Sequence[Term], numeric_fields: set[str]) -> str:
+    """SQL for the fields whose terms together raise the log-odds, largest first, ties by name."""
+    fields: dict[str, list[str]] = {}
+    for t in feature_terms(terms):
+        if t.source_column is not None:
+            fields.setdefault(t.source_column, []).append(
+                f"coalesce({dlit(t.weight)} * {encoded_sql(t, numeric_fields)}, 0.0D)")
+    structs = ", ".join(f"named_struct('o', -{balanced_sum(parts)}, 'field', {slit(field)})"
+                        for field, parts in fields.items())
+    return f"transform(sort_array(filter(array({structs}), x -> x.o < 0)), x -> x.field)" if structs \
+        else "CAST(array() AS array<string>)"
+
+
 # Direction labels of a contribution to churn risk.
 PUSHES_CHURN = "Pousse au Churn (Risque)"
 FAVOURS_RETENTION = "Favorise la Rétention (Sécurité)"

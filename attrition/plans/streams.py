@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.operators import encoding
 from attrition.plans.scoring import LINEAR_MODEL, distinct_requests
-from attrition.session import new_output_path
+from attrition.session import shared_dir
 from attrition.sources.tables import read_table
 from attrition.streaming import requests as rq
+from attrition.streaming.customers import current_risk, start_customer_risk
 
 
 def _linear_terms(spark: SparkSession, tables_dir: str):
@@ -21,10 +24,17 @@ def _request_files(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/score_requests.parque[t]"
 
 
+def stream_place(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Where the stream ``name`` over the requests of ``tables_dir`` keeps its output and progress.
+
+    It is the same at every call, so a stream goes on where the last call stopped.
+    """
+    return f"{shared_dir(spark)}/attrition-out/{name}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the scoring stream over the request table until caught up and
-    return the scored rows it appended."""
-    base = new_output_path(spark, "request_scores")
+    """Score the requests that have arrived since the last call, and return all scored rows."""
+    base = stream_place(spark, "request_scores", tables_dir)
     q = rq.start_request_scoring(spark, _request_files(tables_dir), _linear_terms(spark, tables_dir),
                                  base, f"{base}/_checkpoint")
     q.awaitTermination()
@@ -32,14 +42,24 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_risk_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the hourly risk-count stream until caught up and return its table."""
-    base = new_output_path(spark, "hourly_risk")
+    """Count the requests that have arrived since the last call, and return the table of hours."""
+    base = stream_place(spark, "hourly_risk", tables_dir)
     q = rq.start_hourly_risk_counts(spark, _request_files(tables_dir), _linear_terms(spark, tables_dir),
                                     base, f"{base}/_checkpoint")
     q.awaitTermination()
     return rq.read_output(spark, f"{base}/hourly", rq.HOURLY_SCHEMA)
 
 
+def stream_customer_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update customers with the requests that have arrived since the last call, and return each
+    customer's current risk with the moment since when they have been at risk."""
+    base = stream_place(spark, "customer_risk", tables_dir)
+    q = start_customer_risk(spark, _request_files(tables_dir), _linear_terms(spark, tables_dir),
+                            f"{base}/customers", f"{base}/_checkpoint")
+    q.awaitTermination()
+    return current_risk(spark, f"{base}/customers")
+
+
 def score_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean predicted risk of scored requests per source, with the
     change from the previous month present for that source.
@@ -82,6 +102,15 @@ STREAM_RISK_COUNTS_HOURLY_SQL = _scored_requests_sql(
     "SELECT date_trunc('hour', requested_at) AS hour_start, count(*)::BIGINT AS requests, "
     "sum(predicted)::BIGINT AS at_risk, avg(probability) AS mean_probability FROM s GROUP BY 1")
 
+STREAM_CUSTOMER_RISK_SQL = _scored_requests_sql("""
+, o AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY requested_at, request_id) AS i
+        FROM s WHERE customer_id IS NOT NULL),
+z AS (SELECT customer_id, count(*) AS n, coalesce(max(i) FILTER (WHERE predicted = 0), 0) AS healthy FROM o GROUP BY 1)
+SELECT customer_id, n::BIGINT AS requests, l.requested_at AS last_requested_at, l.probability, l.predicted,
+  f.requested_at AS at_risk_since
+FROM z JOIN o l USING (customer_id) LEFT JOIN o f ON f.customer_id = z.customer_id AND f.i = z.healthy + 1
+WHERE l.i = n""")
+
 SCORE_DRIFT_BY_MONTH_SQL = _scored_requests_sql("""SELECT * FROM (
   SELECT month, source, requests, at_risk, mean_probability,
     mean_probability - lag(mean_probability) OVER (PARTITION BY source ORDER BY month) AS change

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -29,44 +29,56 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def read_csv_export(spark: SparkSession, path: str | Sequence[str],
-                    schema: T.StructType) -> DataFrame:
-    """Read a CSV export with a header and the given schema.
+def _is_missing_path(err: AnalysisException) -> bool:
+    return err.getCondition() == "PATH_NOT_FOUND"
 
-    Every field is read as text first; the exact missing-value tokens become
-    null, then each column is cast to its declared type, so 'NA' in a number
-    column is a missing value rather than a parse error.
+
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if not _is_missing_path(err):
+            raise
+        return None
+
+
+def _typed(name: str, kind: T.DataType) -> Column:
+    """A CSV field as ``kind``. Whole numbers may be written like 3.0."""
+    text = F.when(~F.col(name).isin(*MISSING_TOKENS), F.col(name))
+    if isinstance(kind, T.LongType):
+        number = text.try_cast("double")
+        whole = F.when(number == F.floor(number), F.floor(number))
+        return F.coalesce(text.try_cast(kind), whole, text.cast(kind))
+    return text.cast(kind)
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV export in UTF-8 with a header line as a table of ``schema``.
+
+    Columns are found by their names, in any order; others in the file are ignored.
+    An empty field or a missing-value token is null. All other text comes back as
+    written, with its spaces, quotes, backslashes and line breaks; quotes inside a
+    quoted field are doubled. A number column that holds anything else is an error.
+
+    A field may hold line breaks, so a file cannot be split: a large export should come
+    as a folder of several files, each with the header and the same order of columns.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema])
-    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-           .option("nullValue", "\u0000never\u0000").schema(text_schema).csv(path))
-    cols = []
-    for field in schema:
-        c = F.col(field.name)
-        c = F.when(c.isin(*MISSING_TOKENS), F.lit(None)).otherwise(c)
-        if not isinstance(field.dataType, T.StringType):
-            c = c.try_cast(field.dataType)
-        cols.append(c.alias(field.name))
-    return raw.select(*cols)
-
-
-def read_first_available(spark: SparkSession, paths: Sequence[str],
-                         schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read the first path of ``paths`` that exists.
+    raw = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', encoding="UTF-8",
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                         maxCharsPerColumn=-1, mode="FAILFAST")
+    return raw.select(*[_typed(f.name, f.dataType).alias(f.name) for f in schema])
+
+
+def read_first_export(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Read the CSV export at the first of ``paths`` that exists.
 
     Only a missing path moves on to the next one; any other error is raised.
     """
-    last_error: Exception | None = None
     for path in paths:
         try:
-            if fmt == "csv":
-                df = read_csv_export(spark, path, schema)
-                df.schema  # resolves the file listing
-            else:
-                df = spark.read.schema(schema).format(fmt).load(path)
-            return df
+            return read_csv_export(spark, path, schema)
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            if not _is_missing_path(err):
                 raise
-            last_error = err
-    raise FileNotFoundError(f"none of the paths exists: {list(paths)}") from last_error
+    raise FileNotFoundError(f"none of the paths exists: {list(paths)}")

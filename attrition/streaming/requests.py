@@ -43,7 +43,7 @@ def score_valid_requests(requests: DataFrame, terms: Sequence[encoding.Term],
     return encoding.score_linear(done, terms, list(keep))
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
@@ -64,10 +64,10 @@ def start_request_scoring(spark: SparkSession, source: str, terms: Sequence[enco
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _write_batch(profiles.broken_rule_rows(batch, "request_id"),
+            write_batch(profiles.broken_rule_rows(batch, "request_id"),
                          f"{out_dir}/quarantine", batch_id)
             scored = score_valid_requests(batch, terms).select(*SCORED_COLUMNS)
-            _write_batch(scored, f"{out_dir}/scored", batch_id)
+            write_batch(scored, f"{out_dir}/scored", batch_id)
         finally:
             batch.unpersist()
 
@@ -102,7 +102,7 @@ def start_hourly_risk_counts(spark: SparkSession, source: str, terms: Sequence[e
     stream = read_request_stream(spark, source, max_files_per_trigger, file_filter)
     unique = stream.dropDuplicates(["request_id"])
     scored = score_valid_requests(unique, terms, keep=["request_id", "requested_at"])
-    hourly = scored.groupBy(F.date_trunc("hour", "requested_at").alias("hour_start")).agg(
+    hourly = scored.groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("requested_at") / 3600) * 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.sum("predicted").cast("bigint").alias("at_risk"),
         F.avg("probability").alias("mean_probability"))

@@ -3,17 +3,20 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from attrition.operators import encoding
 from attrition.plans import streams as st
 from attrition.plans.scoring import LINEAR_MODEL
 from attrition.sources.tables import read_table
 from attrition.streaming import requests as rq
+from attrition.streaming.customers import current_risk, start_customer_risk
 from tests.oracle import assert_same, duck
 
 CASES = [
     (st.stream_score_requests, st.STREAM_SCORE_REQUESTS_SQL),
     (st.stream_risk_counts_hourly, st.STREAM_RISK_COUNTS_HOURLY_SQL),
+    (st.stream_customer_risk, st.STREAM_CUSTOMER_RISK_SQL),
     (st.score_drift_by_month, st.SCORE_DRIFT_BY_MONTH_SQL),
 ]
 
@@ -32,7 +35,6 @@ def test_restart_resumes_without_loss_or_repeats(spark, sf0001):
     src = os.path.join(work, "requests")
     requests = read_table(spark, sf0001, "score_requests")
     # Files are written one after another in arrival order, as a feed delivers them.
-    from pyspark.sql import functions as F
     ordered = requests.withColumn("_t", F.unix_micros("received_at"))
     bounds = ordered.approxQuantile("_t", [i / 6 for i in range(1, 6)], 0.0)
     edges = [None] + bounds + [None]
@@ -61,3 +63,34 @@ def test_restart_resumes_without_loss_or_repeats(spark, sf0001):
     assert partial <= want.count()
     assert got.count() == want.count() == got.select("request_id").distinct().count()
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_second_call_repeats_nothing(spark, sf0001):
+    first = st.stream_score_requests(spark, sf0001).collect()
+    assert sorted(st.stream_score_requests(spark, sf0001).collect()) == sorted(first)
+    assert len({r.request_id for r in first}) == len(first)
+
+
+def test_hours_are_utc_hours_in_every_session(spark, sf0001):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        hours = st.stream_risk_counts_hourly(spark, sf0001).select(F.unix_seconds("hour_start").alias("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hours and all(r.s % 3600 == 0 for r in hours)
+
+
+def test_customer_risk_does_not_depend_on_deliveries(spark, sf0001, tmp_path):
+    """Shuffled requests, some delivered again in later files, with a stop in between."""
+    requests = read_table(spark, sf0001, "score_requests")
+    terms = encoding.load_terms(read_table(spark, sf0001, "model_terms"), LINEAR_MODEL)
+    source, out, progress = (str(tmp_path / name) for name in ("requests", "out", "progress"))
+    shuffled = requests.withColumn("file", F.pmod(F.xxhash64("request_id"), F.lit(4)))
+    for file in range(4):
+        again = requests.where(F.pmod(F.xxhash64("request_id", "customer_id"), F.lit(9)) == file)
+        shuffled.where(F.col("file") == file).drop("file").unionByName(again).coalesce(1).write.mode("append").parquet(source)
+        if file % 2:
+            start_customer_risk(spark, source, terms, out, progress, max_files_per_trigger=1).awaitTermination()
+    assert sorted(current_risk(spark, out).collect(), key=str) == sorted(
+        st.stream_customer_risk(spark, sf0001).collect(), key=str)
