@@ -5,19 +5,23 @@ Recipe A encodes every raw row: the 19 numbers median-filled and
 standardised, then one indicator block per text column after mode filling.
 Recipe B encodes the silver rows as the models are trained: three scaled
 numbers, two numbers taken through ln(1 + x) and scaled, then indicator
-blocks for 14 categorical columns. Both are fitted as term tables and applied
-by ``encoding.encode``, a projection.
+blocks for 14 categorical columns. It is fitted as a term table and applied by
+``encoding.encode``, a projection. Recipe A has free text among its columns, so
+its levels stay in a table that rows are joined to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.operators import encoding, preprocessing as pp, sampling
 from attrition.operators.encoding import Term
+from attrition.operators.indicators import indicator_vectors, write_levels
 from attrition.functions.missing import sql_is_missing
 from attrition.plans.descriptive import raw_table, silver_table
 from attrition.plans.sqltext import with_clean
@@ -89,23 +93,40 @@ def fit_recipe_b(rows: DataFrame) -> list[Term]:
     return pp.numbered(scaled + logged + levels)
 
 
-def fit_recipe_a(raw: DataFrame) -> tuple[dict, list[Term]]:
-    """Recipe A: the fill values of all 30 features and the term table fitted
-    on the filled rows."""
+@dataclass(frozen=True)
+class RecipeA:
+    """Fitted recipe A: fill values of all 30 features, the 19 scaled terms, and the table of levels."""
+    fills: dict
+    scaling: list[Term]
+    levels: DataFrame
+
+
+def fit_recipe_a(raw: DataFrame, path: str) -> RecipeA:
+    """Recipe A fitted on ``raw``; its levels are written under ``path``."""
     fills = pp.fill_values(pp.fit_medians(raw, NUMERIC_FEATURES))
     fills.update(pp.fill_values(pp.fit_modes(raw, TEXT_FEATURES)))
     filled = pp.apply_fills(raw, fills, as_double=NUMERIC_FEATURES)
     scaled = pp.scale_terms(pp.fit_scaling(filled, NUMERIC_FEATURES), "scale", "num__")
-    levels = pp.level_terms(pp.fit_levels(filled, TEXT_FEATURES))
-    return fills, pp.numbered(scaled + levels)
+    return RecipeA(fills, pp.numbered(scaled), write_levels(filled, TEXT_FEATURES, path))
+
+
+def encode_recipe_a(raw: DataFrame, recipe: RecipeA, keep: Sequence[str], out: str) -> DataFrame:
+    """``keep`` columns of ``raw`` and the recipe A vector ``out``, sparse where that is shorter.
+
+    A level that the recipe does not know, and a number column without any value, add nothing.
+    """
+    filled = pp.apply_fills(raw, recipe.fills, as_double=NUMERIC_FEATURES)
+    fields = encoding.numeric_fields_of(filled)
+    numbers = {t.term: F.coalesce(F.expr(encoding.encoded_sql(t, fields)), F.lit(0.0)) for t in recipe.scaling}
+    rows = filled.select(*keep, *TEXT_FEATURES, *[value.alias(name) for name, value in numbers.items()])
+    return indicator_vectors(rows, recipe.levels, TEXT_FEATURES, list(numbers), out).select(*keep, out)
 
 
 def preprocess_recipe_a(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row as its recipe A feature vector, with key and label."""
     raw = raw_table(spark, tables_dir)
-    fills, terms = fit_recipe_a(raw)
-    filled = pp.apply_fills(raw, fills, as_double=NUMERIC_FEATURES)
-    return encoding.encode(filled, terms, [KEY, LABEL])
+    encoded = encode_recipe_a(raw, fit_recipe_a(raw, new_output_path(spark, "recipe_a")), [KEY, LABEL], "vector")
+    return encoded.select(KEY, LABEL, vector_to_array("vector").alias("features"))
 
 
 def preprocess_recipe_b(spark: SparkSession, tables_dir: str) -> DataFrame:
