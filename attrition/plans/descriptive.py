@@ -10,9 +10,10 @@ from attrition.functions.missing import is_missing, sql_is_missing
 from attrition.operators import cleaning, profiling, reporting
 from attrition.plans.sqltext import with_clean
 from attrition.schema import KEY, NUMERIC_COLUMNS, RAW_SCHEMA, TEXT_FEATURES
-from attrition.session import new_output_path
+from attrition.session import new_output_path, shared_dir
 from attrition.sources.sinks import write_and_verify
 from attrition.sources.tables import read_table
+from attrition.sources.versions import publish
 
 
 def raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,6 +24,11 @@ def silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.silver_rows(raw_table(spark, tables_dir))
 
 
+def silver_path(spark: SparkSession) -> str:
+    """The versioned silver table."""
+    return f"{shared_dir(spark)}/attrition-out/silver"
+
+
 def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_rows(raw_table(spark, tables_dir))
 
@@ -156,8 +162,12 @@ DEDUPE_CUSTOMERS_SQL = with_clean("SELECT customer_id, copies::BIGINT AS copies
 
 
 def build_silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the raw export into the silver table, write it and read it back."""
-    return write_and_verify(silver_table(spark, tables_dir), new_output_path(spark, "silver"))
+    """Clean the raw export and publish it as the silver table.
+
+    The new table counts from the moment it is written and checked; the one before it
+    can be restored (see ``attrition.sources.versions``).
+    """
+    return publish(silver_table(spark, tables_dir), silver_path(spark))
 
 
 BUILD_SILVER_TABLE_SQL = with_clean("SELECT * FROM silver")

@@ -30,6 +30,7 @@ from attrition.schema import (DROPPED_FOR_SILVER, KEY, LABEL, NUMERIC_FEATURES,
                               TEXT_FEATURES)
 from attrition.session import new_output_path
 from attrition.sources.sinks import write_and_verify
+from attrition.sources.tables import table_path
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -145,10 +146,10 @@ def feature_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Role of every column of the raw table in recipe A and recipe B.
 
-    Roles follow from the raw table's columns: a column the recipes do not
+    Roles follow from the columns that the stored table has: one that the recipes do not
     name is reported as 'unused' rather than left out.
     """
-    columns = raw_table(spark, tables_dir).columns
+    columns = spark.read.parquet(table_path(tables_dir, "churn_raw")).columns
     rows: list[tuple] = []
 
     def block(recipe: str, role: str, names: Sequence[str]) -> None:

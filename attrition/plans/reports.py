@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from attrition.functions.text import display_name
 from attrition.operators import association, profiling, reporting
-from attrition.plans.descriptive import clean_table, raw_table, silver_table
+from attrition.plans.descriptive import raw_table, silver_table
 from attrition.plans.scoring import LINEAR_MODEL, linear_importance
 from attrition.schema import LABEL, NUMERIC_COLUMNS
 from attrition.session import new_output_path
 from attrition.sources.sinks import write_and_verify
 
 TOP_DRIVERS = 10
+PREVIEW_ROWS = 5
 
 
 def _section(df: DataFrame, section: str, item, detail, value) -> DataFrame:
@@ -65,17 +66,21 @@ def dashboard_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shape, missing values per column, label balance, Pearson correlation
-    of every numeric pair (clean rows) and churn rate per contract type."""
+    """A few rows, shape, missing values per column, label balance, Pearson correlation of
+    every numeric pair (over the rows where both are present) and churn rate per contract type."""
     raw = raw_table(spark, tables_dir)
+    text = [F.col(c).cast("string").alias(c) for c in raw.columns]
+    preview = raw.select(*text).limit(PREVIEW_ROWS).withColumn("row", F.monotonically_increasing_id() + 1) \
+        .unpivot("row", raw.columns, "column", "cell")
     shape = profiling.table_shape(raw)
     balance = profiling.class_counts(raw)
-    corr = association.correlation_matrix(clean_table(spark, tables_dir), NUMERIC_COLUMNS) \
+    corr = association.correlation_matrix(raw, NUMERIC_COLUMNS) \
         .where(F.col("col_a") < F.col("col_b"))
     by_contract = raw.groupBy("contract_type").agg(
         F.count(F.lit(1)).alias("customers"),
         (F.avg(F.col(LABEL).cast("double")) * 100.0).alias("churn_pct"))
     return _union([
+        _section(preview, "preview", "column", "cell", "row"),
         _section(shape, "shape", F.lit("rows"), None, "rows"),
         _section(shape, "shape", F.lit("columns"), None, "columns"),
         _section(profiling.null_counts(raw), "missing", "column", F.col("share"), "missing"),

@@ -1,6 +1,7 @@
 import pytest
 
 from attrition.plans import descriptive as d
+from attrition.sources import versions
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -56,3 +57,9 @@ def test_approx_cardinality_close(spark, sf001):
     for r in levels.collect():
         est = got[r.column].distinct
         assert abs(est - r.n) <= max(1, 0.05 * r.n)
+
+
+def test_second_silver_table_replaces_the_first(spark, sf0001, odd):
+    d.build_silver_table(spark, odd)
+    rows = d.build_silver_table(spark, sf0001)
+    assert sorted(versions.read_current(spark, d.silver_path(spark)).collect()) == sorted(rows.collect())

@@ -90,6 +90,19 @@ def test_split_is_exact_stratified_and_repeatable(spark, request, which):
     assert a == b and len({r[0] for r in a}) == n
 
 
+def test_new_columns_of_the_export_are_unused(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/churn_raw.parquet").withColumn("loyalty_card", F.lit(1)).write.parquet(f"{tmp_path}/churn_raw.parquet")
+    roles = {(r.recipe, r.column): r.role for r in f.column_roles(spark, str(tmp_path)).collect()}
+    assert len(roles) == 66 and roles["a", "loyalty_card"] == roles["b", "loyalty_card"] == "unused"
+
+
+def test_positive_weight_is_negatives_over_positives(spark, sf0001):
+    churn = {r.customer_id: r.churn for r in f.split_silver(spark, sf0001).where("split = 'train'").collect()}
+    positive = sum(churn.values())
+    got = {r.churn: (r.rows, r.weight) for r in f.positive_weight(spark, sf0001).collect()}
+    assert got == {0: (len(churn) - positive, 1.0), 1: (positive, pytest.approx((len(churn) - positive) / positive))}
+
+
 def test_column_roles_cover_each_column_once(spark, sf001):
     roles = f.column_roles(spark, sf001).toPandas()
     assert len(roles) == 64 and not roles.duplicated(["recipe", "column"]).any()

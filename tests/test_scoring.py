@@ -105,3 +105,14 @@ def test_tree_explanations_add_up_to_margin(spark, sf001):
     top = s.explain_customers_trees(spark, sf001)
     counts = top.groupBy("customer_id").count().select("count").distinct().collect()
     assert [c[0] for c in counts] == [10]
+
+
+def test_top_drivers_are_the_ten_largest_of_each_model(spark, sf0001):
+    found = {}
+    for r in s.top_global_drivers(spark, sf0001).orderBy("model_name", "rank").collect():
+        found.setdefault(r.model_name, []).append((r.term, r.value))
+    linear = {r.term: (r.weight, r.position) for r in s.linear_importance(spark, sf0001).collect()}
+    trees = {r.term: (r.importance, r.position) for r in s.tree_importance(spark, sf0001).collect()}
+    for name, every in ((s.LINEAR_MODEL, linear), (s.TREE_MODEL, trees)):
+        want = sorted(every, key=lambda t: (-abs(every[t][0]), every[t][1]))[:10]
+        assert found[name] == [(t, every[t][0]) for t in want]
