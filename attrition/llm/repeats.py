@@ -27,6 +27,8 @@ ANCHOR = 32
 STRIP = 21
 CORE = LENGTH - STRIP + 1
 FILTER_BITS = 23
+#: Different strips that one suffix array sorts at most.
+SORTED_STRIPS = 1000
 _HALF = STRIP // 2
 _GAP, _CORE = 0, 257
 
@@ -130,35 +132,75 @@ def shared_starts(strips: list[tuple[bytes, bytes]], low: int, high: int) -> lis
     return bits
 
 
+def _ranges(kinds: DataFrame) -> DataFrame:
+    """Each strip twice: for the strings that start near its core and for those that start further before it.
+
+    ``left`` and ``right`` are the bytes that the strings of that range reach, and ``edge`` those
+    next to the core that all of them contain.
+    """
+    near = F.struct(F.lit(0).alias("low"), F.expr(f"substring(before, greatest(length(before) - {_HALF - 2}, 1))").alias("left"),
+                    F.col("after").alias("right"), F.substring("after", 1, _HALF).alias("edge"))
+    far = F.struct(F.lit(_HALF).alias("low"), F.col("before").alias("left"), F.substring("after", 1, _HALF).alias("right"),
+                   F.expr(f"substring(before, greatest(length(before) - {_HALF - 1}, 1))").alias("edge"))
+    return kinds.select("core", "before", "after", F.explode(F.array(near, far)).alias("range")).select(
+        "core", "before", "after", "range.*").where(F.length("edge") == _HALF)
+
+
+def _sorted_groups(groups: DataFrame) -> DataFrame:
+    """``bits`` of the strips in each row of ``groups`` (core, low, strips), by suffix arrays."""
+    def sort(batches):
+        for batch in batches:
+            cores, lows, lefts, rights, bits = [], [], [], [], []
+            for core, low, strips in zip(*(batch.column(c).to_pylist() for c in ("core", "low", "strips"))):
+                rows = [(s["left"], s["right"]) for s in strips]
+                cores += [core] * len(rows)
+                lows += [low] * len(rows)
+                lefts += [left for left, _ in rows]
+                rights += [right for _, right in rows]
+                bits += shared_starts(rows, low, _HALF - 1 if low == 0 else STRIP - 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(cores, pa.int64()), pa.array(lows, pa.int32()), pa.array(lefts, pa.binary()),
+                 pa.array(rights, pa.binary()), pa.array(bits, pa.int32())], names=["core", "low", "left", "right", "bits"])
+
+    return groups.mapInArrow(sort, "core long, low int, left binary, right binary, bits int").where("bits != 0")
+
+
+def _counted_strings(rows: DataFrame) -> DataFrame:
+    """``bits`` of ``rows`` (core, low, left, right), by counting each string for itself."""
+    each = rows.withColumn("k", F.explode(F.expr(f"sequence(low, if(low = 0, {_HALF - 1}, {STRIP - 1}))"))) \
+        .where(f"length(left) >= k and length(right) >= {STRIP - 1} - k") \
+        .withColumn("string", F.expr(f"xxhash64(substring(left, length(left) - k + 1), substring(right, 1, {STRIP - 1} - k))"))
+    twice = each.groupBy("core", "k", "string").count().where("count > 1").drop("count")
+    return each.join(twice, ["core", "k", "string"]).groupBy("core", "low", "left", "right").agg(
+        F.bit_or(F.expr("shiftleft(1, k)")).alias("bits"))
+
+
 def repeated_strips(found: DataFrame) -> DataFrame:
     """``core``, ``before``, ``after`` and ``bits`` of the strips with repeated strings.
 
     Strips of one core are sorted in two halves, each with those that also agree in the bytes
-    next to the core; this keeps even the groups of very common passages small.
+    next to the core, after those that are equal as far as the half reaches are merged. Where a
+    very common passage begins, still more strips than ``SORTED_STRIPS`` may meet; their
+    strings are counted one start at a time, which needs no group in one place.
     """
     kinds = found.groupBy("core", "before", "after").agg(F.count("*").alias("n"))
     cores = kinds.groupBy("core").agg(F.sum("n").alias("all"), F.count("*").alias("kinds")).where("all > 1")
     kinds = stored(kinds.join(cores, "core").drop("all"), "strips")
     everything = (1 << STRIP) - 1
     equal = kinds.where("n > 1").select("core", "before", "after", F.lit(everything).alias("bits"))
-    near = F.lit(_HALF)
-    halves = F.array(
-        F.struct(F.lit(0).alias("low"), F.substring("after", 1, _HALF).alias("edge")),
-        F.struct(near.alias("low"), F.expr(f"right(hex(before), {2 * _HALF})").cast("binary").alias("edge")))
-    mixed = (kinds.where("kinds > 1").select("core", "before", "after", F.explode(halves).alias("half"))
-             .where(F.length("half.edge") >= F.when(F.col("half.low") == 0, _HALF).otherwise(2 * _HALF)))
-
-    def sort(table: pa.Table) -> pa.Table:
-        low = table["half"][0]["low"].as_py()
-        # Bytes that no string of this half reaches need no sorting.
-        rows = [(a[-_HALF + 1:], b) if low == 0 else (a, b[:_HALF])
-                for a, b in zip(table["before"].to_pylist(), table["after"].to_pylist())]
-        bits = shared_starts(rows, low, _HALF - 1 if low == 0 else STRIP - 1) if len(rows) > 1 else [0]
-        return table.select(["core", "before", "after"]).append_column("bits", pa.array(bits, pa.int32()))
-
-    sorted_ = mixed.groupBy("core", "half").applyInArrow(sort, "core long, before binary, after binary, bits int")
-    return equal.unionByName(sorted_.where("bits != 0")).groupBy("core", "before", "after").agg(
-        F.bit_or("bits").alias("bits"))
+
+    ranges = _ranges(kinds.where("kinds > 1"))
+    merged = ranges.groupBy("core", "low", "edge", "left", "right").agg(F.count("*").alias("same"))
+    sizes = merged.groupBy("core", "low", "edge").agg(F.count("*").alias("size")).where("size > 1")
+    several = stored(merged.join(sizes, ["core", "low", "edge"]), "mixed-strips")
+    groups = several.where(F.col("size") <= SORTED_STRIPS).groupBy("core", "low", "edge").agg(
+        F.collect_list(F.struct("left", "right")).alias("strips"))
+    crowded = several.where(F.col("size") > SORTED_STRIPS).select("core", "low", "left", "right")
+    half = F.when(F.col("low") == 0, (1 << _HALF) - 1).otherwise(everything - (1 << _HALF) + 1)
+    bits = merged.where("same > 1").select("core", "low", "left", "right", half.alias("bits")) \
+        .unionByName(_sorted_groups(groups)).unionByName(_counted_strings(crowded))
+    mixed = ranges.join(bits, ["core", "low", "left", "right"]).select("core", "before", "after", "bits")
+    return equal.unionByName(mixed).groupBy("core", "before", "after").agg(F.bit_or("bits").alias("bits"))
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:

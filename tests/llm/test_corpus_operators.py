@@ -68,7 +68,21 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert kept.where("text like 'one%'").count() == 1
 
 
-def test_repeated_strings_equal_a_count_of_all(docs):
+@pytest.fixture(scope="module")
+def shared_passages(docs, texts):
+    """``docs`` and made-up texts that share passages after and before different bytes."""
+    draw = random.Random(6)
+    passage = texts[7][:260]
+    rows = [(100 + i, "".join(draw.choices("ab", k=draw.randint(0, 12))) + passage + "".join(draw.choices("ab", k=9)) + "x" * i,
+             None, None, None, None) for i in range(60)]
+    return docs.unionByName(docs.sparkSession.createDataFrame(rows, SCHEMA))
+
+
+@pytest.mark.parametrize("limit", [1000, 3])
+def test_repeated_strings_equal_a_count_of_all(shared_passages, monkeypatch, limit):
+    """A low limit sends groups of more than three strips to the counts; nothing may change."""
+    monkeypatch.setattr(repeats, "SORTED_STRIPS", limit)
+    docs = shared_passages
     raw = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     starts = {}
     for r in docs.collect():
