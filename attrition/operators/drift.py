@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RANGES = 128
-
-
-def _below(sizes: DataFrame, keys: list[str], size: str, name: str) -> DataFrame:
-    """``sizes`` (one row for each ``_range`` of each group) with what the ranges before it hold."""
-    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.withColumn(name, F.coalesce(F.sum(size).over(before), F.lit(0))).drop(size)
+from attrition.operators.running import add_running_totals
 
 
 def largest_share_gap(baseline: DataFrame, groups: DataFrame) -> DataFrame:
@@ -19,31 +13,17 @@ def largest_share_gap(baseline: DataFrame, groups: DataFrame) -> DataFrame:
 
     ``baseline`` has ``field``, ``value`` and ``rows``, ``groups`` also a ``group``; both hold
     each value once. The baseline's share is looked up at and just below each value of a
-    group, which covers every x between them. Running counts are taken within ranges of a
-    field's values, from where the ranges before them end, so no task holds a whole field.
-    A field without a baseline has moved as far as it can, by 1.
+    group, which covers every x between them. A field without a baseline has moved as far as it can, by 1.
     """
     values = baseline.withColumn("group", F.lit(None).cast(groups.schema["group"].dataType)) \
         .unionByName(groups.select("field", "value", "rows", "group")).groupBy("field", "value").agg(
             F.coalesce(F.sum(F.when(F.col("group").isNull(), F.col("rows"))), F.lit(0)).alias("_base"),
             F.collect_list(F.when(F.col("group").isNotNull(), F.struct("group", "rows"))).alias("_groups"))
-    cuts = values.groupBy("field").agg(
-        F.percentile_approx("value", [i / RANGES for i in range(1, RANGES)], 4 * RANGES).alias("_cuts"),
-        F.sum("_base").alias("_base_all"))
-    values = values.join(F.broadcast(cuts), "field").withColumn(
-        "_range", F.size(F.filter("_cuts", lambda c: c < F.col("value")))).drop("_cuts")
-
-    def running(df: DataFrame, keys: list[str], size: str, name: str) -> DataFrame:
-        sizes = df.groupBy(*keys, "_range").agg(F.sum(size).alias("_size"))
-        inside = Window.partitionBy(*keys, "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-        return df.join(F.broadcast(_below(sizes, keys, "_size", "_start")), [*keys, "_range"]) \
-            .withColumn(name, F.col("_start") + F.sum(size).over(inside)).drop("_start")
-
-    values = running(values, ["field"], "_base", "_base_upto")
+    sizes = values.groupBy("field").agg(F.sum("_base").alias("_base_all"))
+    values = add_running_totals(values, ["field"], "value", {"_base_upto": "_base"}).join(F.broadcast(sizes), "field")
     each = values.select("*", F.explode("_groups").alias("_each")).select(
-        "field", "value", "_range", "_base", "_base_all", "_base_upto", F.col("_each.group").alias("group"),
-        F.col("_each.rows").alias("rows"))
-    each = running(each, ["field", "group"], "rows", "_upto")
+        "field", "value", "_base", "_base_all", "_base_upto", "_each.group", "_each.rows")
+    each = add_running_totals(each, ["field", "group"], "value", {"_upto": "rows"})
     totals = groups.groupBy("field", "group").agg(F.sum("rows").alias("_all"))
 
     def gap(less_base, less):

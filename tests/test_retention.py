@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from attrition.operators import drift, encoding, metrics
+from attrition.operators import drift, encoding, metrics, running
 from attrition.operators.ranking import add_rank
 from attrition.plans import retention as rt, scoring
 from attrition.plans.descriptive import silver_table
@@ -55,7 +55,7 @@ def share_gap(base, group):
 
 
 def test_distances_equal_plain_calculation(spark, monkeypatch):
-    monkeypatch.setattr(drift, "RANGES", 8)
+    monkeypatch.setattr(running, "RANGES", 8)
     draw = random.Random(4)
     base = {f: [round(draw.gauss(0, 2), 1) for _ in range(n)] for f, n in (("a", 300), ("b", 5))}
     groups = {("a", "same"): base["a"] * 2, ("a", "far"): [100.0] * 4, ("a", "mixed"): [round(draw.gauss(1, 1), 1) for _ in range(90)],
