@@ -21,6 +21,8 @@ WINDOW = 8
 LINE_LIMIT = 100
 #: A document is depleted when less than this share of its words is left.
 LEAST_LEFT = 0.5
+#: Boilerplate lines whose places in the texts may be broadcast (some tens of MB).
+BROADCAST_PLACES = 4_000_000
 
 
 def without(text: Column, characters: str) -> Column:
@@ -95,7 +97,11 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limit: int = LINE
     """
     keyed = docs.withColumn("__text", F.xxhash64(F.col(host), "text"))
     common = boilerplate_lines(keyed.select("__text", F.col(host).alias("host"), "text"), limit)
-    found = text_rules(keyed).drop("boilerplate_words").join(stored(common, "boilerplate"), "__text", "left")
+    common = stored(common, "boilerplate")
+    if (common.agg(F.sum(F.size("__common"))).first()[0] or 0) <= BROADCAST_PLACES:
+        # Texts need not move then. Beyond that, each moves once.
+        common = F.broadcast(common)
+    found = text_rules(keyed).drop("boilerplate_words").join(common, "__text", "left")
     found = found.withColumn("__lines", F.when(F.col("__common").isNotNull(), F.split("text", "\n", -1)))
     places = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__common")
     left = F.array_join(F.transform(places, lambda at: F.get("__lines", at)), "\n")

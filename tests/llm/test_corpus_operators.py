@@ -143,7 +143,9 @@ def test_boilerplate_lines_deplete_documents(spark):
     assert kept.pop(99) and not any(kept.values())
 
 
-def test_boilerplate_lines_leave_the_text(spark):
+@pytest.mark.parametrize("broadcast", [4_000_000, 0])
+def test_boilerplate_lines_leave_the_text(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(lines, "BROADCAST_PLACES", broadcast)
     body = " ".join(f"w{i}" for i in range(30))
     rows = [(i, f"Home  | About\n{body} {i}\n\n last {i}\nhome | about ", "h") for i in range(5)]
     rows += [(9, f"home | about\n{body}", "other"), (10, None, "h"), (11, "home | about", "h")]
