@@ -219,21 +219,24 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
              .groupBy("__doc").agg(F.collect_list(F.struct("at", "before", "after", "bits")).alias("__spans")))
     joined = keyed.join(stored(spans, "repeated-spans"), "__doc", "left").drop("__doc")
 
+    ways = np.arange(STRIP)
+
     def cut(batch):
         rows = []
         for text, spans in zip(batch.column("text"), batch.column("__spans")):
-            data, _ = as_bytes(pa.array([text.as_py()], pa.string()))
-            edges = np.zeros(len(data) + 1, dtype=np.int64)
-            if spans.is_valid:
-                flat = spans.values
-                at, before, after, bits = (flat.field(c).to_numpy() for c in ("at", "before", "after", "bits"))
-                for k in range(STRIP):
-                    hit = at[(bits >> k & 1 == 1) & (before >= k) & (after >= STRIP - 1 - k)] - k
-                    np.add.at(edges, hit, 1)
-                    np.add.at(edges, hit + LENGTH, -1)
+            raw = (text.as_py() or "").encode()
+            if not spans.is_valid:
+                rows.append((len(raw), 0, 0, raw))
+                continue
+            at, before, after, bits = (spans.values.field(c).to_numpy()[:, None] for c in ("at", "before", "after", "bits"))
+            # Each string starts once in a text, so no place is met twice.
+            starts = (at - ways)[(bits >> ways & 1 == 1) & (before >= ways) & (after >= STRIP - 1 - ways)]
+            edges = np.zeros(len(raw) + 1, dtype=np.int32)
+            edges[starts] += 1
+            edges[starts + LENGTH] -= 1
             gone = np.cumsum(edges[:-1]) > 0
             n = int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
-            rows.append((len(data), int(gone.sum()), n, data[~gone].tobytes()))
+            rows.append((len(raw), int(gone.sum()), n, np.frombuffer(raw, np.uint8)[~gone].tobytes()))
         return [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(),) * 3 + (pa.binary(),))]
 
     new = [("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType()), ("kept", T.BinaryType())]
