@@ -22,14 +22,15 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return v
     if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
+        plain = v.tolist()
+        return tuple(map(_norm, plain)) if isinstance(plain, list) else _norm(plain)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
