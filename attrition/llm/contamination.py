@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrition.llm.frames import add_columns
+from attrition.llm.frames import add_columns, set_aside
 from attrition.llm.textbytes import ALPHANUMERIC, Words, segments, windows
 from attrition.sources.tables import read_table
 
@@ -137,6 +137,7 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WI
     A passage goes from its first word to the start of the next word that stays. Documents
     left with less than ``least_left`` of their words go; texts without a hit stay as they are.
     """
+    docs, put_back = set_aside(docs, "text")
     found = find_contamination(docs, benchmark, window)
     hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     left = found.where(hit <= (1 - least_left) * F.col("n_words"))
@@ -155,8 +156,7 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WI
                 out.append(text.as_py())
         return [pa.array(out, pa.string())]
 
-    return add_columns(left, [("text", T.StringType())], cut).select(
-        *(F.col(c) for c in docs.columns if c in left.columns))
+    return put_back(add_columns(left, [("text", T.StringType())], cut).select(*docs.columns))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

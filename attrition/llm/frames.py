@@ -66,3 +66,25 @@ def add_columns(df: DataFrame, fields: Sequence[tuple[str, T.DataType]],
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *new], names=names)
 
     return limit_batches(df).mapInArrow(run, schema)
+
+
+def set_aside(df: DataFrame, *uses: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with the columns ``uses`` and all others in one, and a function that puts these back.
+
+    So no name that an operator uses on its way can meet one of the caller's. The function
+    returns the columns of ``df`` in their order and then the new ones; a column of ``df``
+    with the name of a new one is replaced.
+    """
+    wanted = {name.lower() for name in uses}
+    own = [c for c in df.columns if c.lower() in wanted]
+    others = [c for c in df.columns if c.lower() not in wanted]
+    slim = df.select(*own, F.struct(*[F.col(f"`{c}`") for c in others]).alias("__others")) if others else df
+
+    def put_back(out: DataFrame) -> DataFrame:
+        new = [c for c in out.columns if c not in own and c != "__others"]
+        taken = {c.lower() for c in new}
+        kept = [F.col(f"__others.`{c}`") if c in others else F.col(c) for c in df.columns
+                if c.lower() not in taken and (c in others or c in out.columns)]
+        return out.select(*kept, *new)
+
+    return slim, put_back

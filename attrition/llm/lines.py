@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm.frames import stored
+from attrition.llm.frames import set_aside, stored
 from attrition.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -95,6 +95,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limit: int = LINE
     out) and ``kept``. Columns of ``docs`` with these names are replaced. Rows without a host
     form one host.
     """
+    docs, put_back = set_aside(docs, "text", host)
     keyed = docs.withColumn("__text", F.xxhash64(F.col(host), "text"))
     common = boilerplate_lines(keyed.select("__text", F.col(host).alias("host"), "text"), limit)
     common = stored(common, "boilerplate")
@@ -109,7 +110,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limit: int = LINE
     n_left = F.when(F.col("__common").isNull(), F.col("n_words")).otherwise(F.regexp_count("text", F.lit(WORD)))
     found = found.withColumn("boilerplate_words", F.col("n_words") - n_left)
     kept = ~F.col("base_failed") & (F.col("n_words") - F.col("boilerplate_words") >= least_left * F.col("n_words"))
-    return found.withColumn("kept", kept).drop("__text", "__common", "__lines")
+    return put_back(found.withColumn("kept", kept).drop("__text", "__common", "__lines"))
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

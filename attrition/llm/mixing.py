@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from attrition.llm.frames import lookup, stored
+from attrition.llm.frames import lookup, set_aside, stored
 from attrition.llm.lines import WORD
 from attrition.sources.tables import read_table
 
@@ -131,6 +131,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, source: str =
     last. Sources without a weight give nothing. Documents without words have no pieces.
     The mix depends on the rows and ``seed`` alone.
     """
+    docs, put_back = set_aside(docs, "doc_id", "text", source)
     key = F.xxhash64("doc_id", "text", F.lit(seed))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     new = ("size", "source_size", "target", "pieces")
@@ -188,7 +189,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, source: str =
 
     pieces = F.coalesce(F.flatten(F.transform("routes", in_pass)),
                         F.array().cast("array<struct<shard:int,pass:int,start:bigint,words:bigint>>"))
-    return placed.withColumn("pieces", pieces).select(*(c for c in docs.columns if c.lower() not in new), *new)
+    return put_back(placed.withColumn("pieces", pieces).select(*(c for c in docs.columns if c.lower() not in new), *new))
 
 
 def write_order(mixed: DataFrame, seed: int = 42) -> DataFrame:
@@ -197,12 +198,14 @@ def write_order(mixed: DataFrame, seed: int = 42) -> DataFrame:
     Within a shard the pieces are in random order. A piece starts with the space before its
     first word, so the pieces of a document join to its text.
     """
+    mixed, put_back = set_aside(mixed, "doc_id", "text", "size", "pieces")
     pieces = mixed.select("*", F.explode("pieces").alias("piece")).drop("pieces").select("*", "piece.*").drop("piece")
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+\z)?"), F.lit(0))
     text = F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(
         F.array_join(F.slice(words, (F.col("start") + 1).cast("int"), F.col("words").cast("int")), ""))
-    return pieces.withColumns({"text": text, "position": F.xxhash64(F.lit(seed), "doc_id", "pass", "start", "text")}).repartition(
-        "shard").sortWithinPartitions("shard", "position")
+    return put_back(pieces.withColumns({
+        "text": text, "position": F.xxhash64(F.lit(seed), "doc_id", "pass", "start", "text")})).repartition(
+            "shard").sortWithinPartitions("shard", "position")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.llm.components import connected_components
-from attrition.llm.frames import keep_columns, limit_batches, lookup, stored
+from attrition.llm.frames import keep_columns, limit_batches, lookup, set_aside, stored
 from attrition.llm.textbytes import Words, mix, segments, windows
 from attrition.sources.tables import read_table
 
@@ -271,7 +271,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
         rows, facts = measured(docs, keep, size), measured(docs, ["doc_id"], size)
     else:
         rows = facts = stored(measured(docs, keep, size), "set-keys")
-    groups = lookup(duplicate_sets(docs, facts, size, percent)).withColumn("__found", F.lit(True))
+    groups = lookup(duplicate_sets(docs, facts, size, percent).drop("first_set")).withColumn("__found", F.lit(True))
     return rows.join(groups, "__set", "left").select(
         *keep, "n_shingles", F.when(F.col("__found"), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
@@ -281,11 +281,12 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
 
     Documents without words all stay.
     """
+    docs, put_back = set_aside(docs, "doc_id", "text")
     groups = lookup(duplicate_sets(docs, measured(docs, ["doc_id"], size), size, percent)).withColumn(
         "__found", F.lit(True))
     joined = measured(docs, docs.columns, size).join(groups, "__set", "left")
     first = joined.where((F.col("__set") == F.col("first_set")) & F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return joined.where("__found is null").unionByName(first.dropDuplicates(["__set"])).select(*docs.columns)
+    return put_back(joined.where("__found is null").unionByName(first.dropDuplicates(["__set"])).select(*docs.columns))
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

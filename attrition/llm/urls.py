@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrition.llm.frames import add_columns
+from attrition.llm.frames import add_columns, set_aside
 from attrition.llm.linear import Grams, Sparse, fit_logistic
 from attrition.sources.tables import read_table
 
@@ -105,11 +105,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
     Rules come first; ``model`` decides the rest. Columns of ``pages`` with these names
     are replaced.
     """
+    pages, put_back = set_aside(pages, "url")
     shared = pages.sparkSession.sparkContext.broadcast(model)
     scored = add_columns(apply_rules(pages, rules), [("margin", T.DoubleType())],
                          lambda b: [pa.array(shared.value.margin(b.column("host"), b.column("path")))])
     blocked = F.coalesce("blocked", F.col("margin") > 0)
-    return scored.withColumn("verdict", F.when(blocked, "block").otherwise("allow")).drop("blocked", "margin")
+    return put_back(scored.withColumn("verdict", F.when(blocked, "block").otherwise("allow")).drop("blocked", "margin"))
 
 
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

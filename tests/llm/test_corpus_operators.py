@@ -202,3 +202,21 @@ def test_empty_tables(docs):
     assert mixing.mix_sources(none).count() == 0
     assert lines.apply_quality_rules(none).count() == 0
     assert chunks.remove_repeats(none).count() == 0
+
+
+def test_no_column_of_the_caller_gets_lost_or_in_the_way(spark, docs):
+    """Extra columns with names that the operators use on their way."""
+    names = ["name", "place", "take", "routes", "bucket", "words", "first_set", "blocked", "n_shingles", "n_words", "root", "at"]
+    extra = docs.drop("n_words").where("doc_id is not null").dropDuplicates(["doc_id"]).withColumns(
+        {n: F.concat(F.lit(n), "doc_id") for n in names})
+    benchmark = spark.createDataFrame([(1, "not there at all")], "item_id long, text string")
+    pages = extra.withColumn("url", F.lit("http://a.com/x"))
+    mixed = mixing.mix_sources(extra)
+    model = urls.fit_urls(urls.apply_rules(pages.select("url"), urls.RULES))
+    for out, replaced in [
+            (mixed, set()), (mixing.write_order(mixed), {"words"}), (lines.apply_quality_rules(extra), {"n_words"}),
+            (neighbours.near_duplicates(extra), {"n_shingles"}), (neighbours.drop_near_duplicates(extra), set()),
+            (contamination.remove_contamination(extra, benchmark), set()), (urls.judge_urls(pages, urls.RULES, model), set())]:
+        for row in out.limit(20).collect():
+            for n in set(names) - replaced:
+                assert row[n] == f"{n}{row.doc_id}"
