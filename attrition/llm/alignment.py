@@ -338,12 +338,12 @@ def align_tokens(docs: DataFrame, left: str, right: str) -> tuple[DataFrame, Dat
     return limit_batches(parts).mapInArrow(give_back, schema), links
 
 
-def aligned_documents(spark: SparkSession, tables_dir: str, vocabularies: str | None = None) -> DataFrame:
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each document's tokens correspond under a byte-level and a sentencepiece vocabulary.
 
     Shows how far a model's embeddings can be carried over to another tokenizer.
-    ``vocabularies`` is the folder of both files, ``$TOKENIZER_DIR`` by default.
+    Both vocabularies are files of the folder ``$TOKENIZER_DIR``.
     """
-    folder = vocabularies or os.environ["TOKENIZER_DIR"]
+    folder = os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))[0]

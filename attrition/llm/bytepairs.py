@@ -210,14 +210,14 @@ def decode_tokens(df: DataFrame, vocabulary: str) -> DataFrame:
                        lambda batch: [decoded(batch.column("token_ids"), load_vocabulary(shared.value))])
 
 
-def tokenized_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of each document's tokens, and a digest of the text they decode to.
 
     Comparing digests over time or between clusters shows whether a corpus still
-    tokenizes alike. ``vocabulary`` defaults to ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
+    tokenizes alike. The vocabulary is ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    shared = _shared_vocabulary(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    shared = _shared_vocabulary(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
     # Tokens are several times as large as their digests, so both are made in one pass.
     def compute(batch):
