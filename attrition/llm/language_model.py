@@ -33,7 +33,9 @@ PASSES = 3
 #: Learning rate of the first pass; the k-th has a k-th of it.
 RATE = 0.3
 #: Text bytes that are scored together; a block needs the counts of its own words only.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+#: Packed bytes whose predictions are worked out at once; the arrays for them take about 300 bytes each.
+SCORED_GRAMS = 1 << 18
 #: Text bytes whose equal contexts are put together before they are counted or scored.
 MERGED_BYTES = 2 << 20
 END_WORD = np.uint64(0x1F0A1F0A1F0A1F0A)
@@ -89,10 +91,12 @@ class BitMixer:
     def log_probability(self, grams: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each packed byte after its context."""
         total = np.zeros(len(grams))
-        for b, (bit, slots) in enumerate(bits_of(grams)):
-            odds, gate = self.inputs(slots, b)
-            z = np.einsum("ij,ij->j", self.weights[gate].T, odds)
-            total -= np.logaddexp(0, np.where(bit > 0, -z, z))
+        for i in range(0, len(grams), SCORED_GRAMS):
+            part = total[i:i + SCORED_GRAMS]
+            for b, (bit, slots) in enumerate(bits_of(grams[i:i + SCORED_GRAMS])):
+                odds, gate = self.inputs(slots, b)
+                z = np.einsum("ij,ij->j", self.weights[gate].T, odds)
+                part -= np.logaddexp(0, np.where(bit > 0, -z, z))
         return total
 
     def inputs(self, slots: list[np.ndarray], bit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -216,7 +220,7 @@ def score_texts(docs: DataFrame, train: str = "train") -> DataFrame:
     ``base_score`` (log10 probability by smoothed token counts), ``score`` (by the mixer) and
     ``bits_per_byte``. A null text is empty and has the end mark only.
 
-    Documents meet the counts of their words in blocks of about 16 MB of text, so the
+    Documents meet the counts of their words in blocks of about 8 MB of text, so the
     vocabulary, which grows with the corpus, is never in one place.
     """
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
