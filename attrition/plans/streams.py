@@ -53,11 +53,11 @@ def stream_risk_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_customer_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update customers with the requests that have arrived since the last call, and return each
     customer's current risk with the moment since when they have been at risk."""
-    base = stream_place(spark, "customer_risk", tables_dir)
+    base = stream_place(spark, "customer_risk_by_hour", tables_dir)
     q = start_customer_risk(spark, _request_files(tables_dir), _linear_terms(spark, tables_dir),
-                            f"{base}/customers", f"{base}/_checkpoint")
+                            f"{base}/risk", f"{base}/_checkpoint")
     q.awaitTermination()
-    return current_risk(spark, f"{base}/customers")
+    return current_risk(spark, f"{base}/risk")
 
 
 def score_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from attrition.plans import streams as st
 from attrition.plans.scoring import LINEAR_MODEL
 from attrition.sources.tables import read_table
 from attrition.streaming import requests as rq
-from attrition.streaming.customers import current_risk, start_customer_risk
+from attrition.streaming.customers import HOUR, current_risk, join_hours, start_customer_risk, summarise_hours
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -94,3 +94,17 @@ def test_customer_risk_does_not_depend_on_deliveries(spark, sf0001, tmp_path):
             start_customer_risk(spark, source, terms, out, progress, max_files_per_trigger=1).awaitTermination()
     assert sorted(current_risk(spark, out).collect(), key=str) == sorted(
         st.stream_customer_risk(spark, sf0001).collect(), key=str)
+
+
+def test_hours_join_to_the_run_at_risk_that_is_still_open(spark):
+    """Made-up requests as (customer, minute, request id, predicted); those at the same minute go by id."""
+    requests = [("a", 10, 1, 1), ("a", 70, 2, 0), ("a", 70, 3, 1), ("a", 200, 4, 1), ("b", 5, 5, 1), ("b", 300, 6, 0),
+                ("c", 59, 7, 1), ("c", 61, 8, 1), ("d", 30, 10, 0), ("d", 30, 9, 1), ("d", 95, 11, 1)]
+    rows = spark.createDataFrame(requests, "customer_id string, minute long, request_id long, predicted long").selectExpr(
+        "customer_id", "minute * 60000000 AS time", "request_id", "predicted", "predicted * 0.9D AS probability")
+    hours = rows.groupBy("customer_id", F.floor(F.col("time") / HOUR).alias("hour")).agg(
+        F.collect_set(F.struct("time", "request_id", "predicted", "probability")).alias("found"))
+    joined = join_hours(summarise_hours(hours))
+    got = {r.customer_id: (r.requests, r.last_requested_at // 60_000_000, r.predicted, r.at_risk_since and r.at_risk_since // 60_000_000)
+           for r in joined.collect()}
+    assert got == {"a": (4, 200, 1, 70), "b": (2, 300, 0, None), "c": (2, 61, 1, 59), "d": (3, 95, 1, 95)}
