@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrition.session import bounded_collect
+from attrition.session import bounded_collect, split_long_expressions
 
 MAX_TERMS = 100_000
 INTERCEPT = "intercept"
@@ -107,6 +107,7 @@ def numeric_fields_of(df: DataFrame) -> set[str]:
 def encode(df: DataFrame, terms: Sequence[Term], keep: Sequence[str],
            out: str = "features") -> DataFrame:
     """``keep`` columns plus the encoded vector as array<double>, in term order."""
+    split_long_expressions(df.sparkSession)
     nums = numeric_fields_of(df)
     feats = feature_terms(terms)
     vec = "array(" + ", ".join(encoded_sql(t, nums) for t in feats) + ")"
@@ -137,6 +138,7 @@ def score_linear(df: DataFrame, terms: Sequence[Term], keep: Sequence[str],
     A term whose weight or encoded value is unknown adds nothing to the
     margin. predicted is 1 when the probability is at least ``threshold``.
     """
+    split_long_expressions(df.sparkSession)
     margin = linear_margin_sql(terms, numeric_fields_of(df))
     scored = df.selectExpr(*[f"`{c}`" for c in keep], f"{margin} AS margin")
     return scored.withColumn("probability", 1.0 / (1.0 + F.exp(-F.col("margin")))) \

@@ -11,6 +11,8 @@ from attrition.plans.descriptive import raw_table, silver_table
 from attrition.plans.evaluation import scores_table
 from attrition.plans.scoring import LINEAR_MODEL, TREE_MODEL, distinct_requests, valid_silver
 from attrition.schema import ALLOWED_NUMBERS, ALLOWED_TEXT, KEY, LABEL
+from attrition.session import new_output_path
+from attrition.sources.sinks import write_and_verify
 from attrition.sources.tables import read_table
 from attrition.streaming.requests import score_valid_requests
 
@@ -70,7 +72,8 @@ def live_model_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     last = scored.groupBy(month.alias("month"), KEY).agg(
         F.max(F.struct("requested_at", "request_id", "probability", "predicted")).alias("last")).select("month", KEY, "last.*")
     known = raw_table(spark, tables_dir).groupBy(KEY).agg(F.max(LABEL).alias(LABEL))
-    judged = last.join(known, KEY)
+    # Written once: the curve and the classes go through these rows several times.
+    judged = write_and_verify(last.join(known, KEY), new_output_path(spark, "judged_requests"))
     auc = metrics.roc_auc(judged, model="month")
     classes = metrics.churn_class_comparison(judged, model="month").groupBy("month").pivot(
         "metric", ["precision", "recall", "f1"]).agg(F.first("score"))

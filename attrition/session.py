@@ -55,6 +55,15 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/attrition-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def split_long_expressions(spark: SparkSession) -> None:
+    """Have expressions with a term for each feature compiled in parts.
+
+    The JVM runs generated methods of more than 8,000 bytes without compiling them,
+    which is several times slower.
+    """
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and return the copy.
 

@@ -99,3 +99,9 @@ def test_live_quality_counts_a_customer_once_a_month(spark, sf0001):
         caught = sum(c and called for c, _, called in rows)
         assert r.precision == pytest.approx(caught / max(1, sum(called for *_, called in rows)))
         assert r.recall == pytest.approx(caught / max(1, len(left)))
+
+
+def test_live_scores_are_worked_out_once(spark, sf0001):
+    # The result reads the judged requests back, not the requests and customers again.
+    files = d.live_model_quality(spark, sf0001).inputFiles()
+    assert files and all("judged_requests" in file for file in files)
