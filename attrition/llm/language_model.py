@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from attrition.llm.frames import stored
 from attrition.llm.linear import sigmoid
-from attrition.llm.textbytes import Words, mix, segments
+from attrition.llm.textbytes import NOT_SPACE, Words, mix, segments
 from attrition.llm.toxicity import held_out
 from attrition.sources.tables import read_table
 
@@ -34,33 +34,27 @@ PASSES = 3
 RATE = 0.3
 #: Text bytes that are scored together; a block needs the counts of its own words only.
 BLOCK_BYTES = 8 << 20
-#: Packed bytes whose predictions are worked out at once; the arrays for them take about 300 bytes each.
-SCORED_GRAMS = 1 << 18
-#: Text bytes whose equal contexts are put together before they are counted or scored.
-MERGED_BYTES = 2 << 20
+#: Packed bytes whose predictions are worked out at once, so few that the arrays for them stay in a core's cache.
+SCORED_GRAMS = 1 << 14
+#: Text bytes that are packed at once, and those whose equal contexts are put together before Spark adds them up.
+MERGED_BYTES, COUNTED_BYTES = 2 << 20, 8 << 20
 END_WORD = np.uint64(0x1F0A1F0A1F0A1F0A)
 _LN10 = np.log(10)
 
 
 def contexts(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of the texts with the six before it, packed, and where the texts start."""
-    sizes = words.end - words.start
-    text_of_word = np.repeat(np.arange(len(words.count)), words.count)
-    ends = np.concatenate([[0], np.cumsum(sizes + 1)])[words.first] + np.arange(len(words.first))
-    out = np.full(ends[-1], 0x20, dtype=np.uint64)
-    out[ends[1:] - 1] = 0x0A
-    new = np.cumsum(sizes + 1) - sizes - 1 + text_of_word
-    at = np.arange(sizes.sum()) + np.repeat(new - (np.cumsum(sizes) - sizes), sizes)
-    old = np.arange(sizes.sum()) + np.repeat(words.start - (np.cumsum(sizes) - sizes), sizes)
-    out[at] = words.data[old]
-    packed = out.copy()
-    for k in range(1, REACH + 1):
-        earlier = np.zeros_like(out)
-        earlier[k:] = out[:-k]
-        for t in range(k):
-            here = ends[:-1] + t
-            earlier[here[here < ends[1:]]] = 0
-        packed |= earlier << np.uint64(8 * k)
+    after = np.cumsum(words.end - words.start + 1)
+    ends = np.concatenate([[0], after])[words.first] + np.arange(len(words.first))
+    text, inside = np.full(ends[-1] + REACH + 1, 0x20, dtype=np.uint8), np.ones(ends[-1], dtype=bool)
+    inside[after - 1 + np.repeat(np.arange(len(words.count)), words.count)] = inside[ends[1:] - 1] = False
+    text[REACH + 1:][inside] = words.data[NOT_SPACE[words.data]]
+    text[REACH + ends[1:]] = 0x0A
+    # Eight bytes up to and including each one, read as one number; the first of them is not used.
+    packed = np.ndarray(ends[-1], ">u8", text, strides=(1,)).astype(np.uint64) & np.uint64((1 << 8 * (REACH + 1)) - 1)
+    for t in range(REACH):
+        here = ends[:-1] + t
+        packed[here[here < ends[1:]]] &= np.uint64((1 << 8 * (t + 1)) - 1)
     return packed, ends
 
 
@@ -73,12 +67,12 @@ def bits_of(grams: np.ndarray):
         inside = inside & (byte != 0x20)
         word |= np.where(inside, byte << np.uint64(8 * k), np.uint64(0))
     seen = [before & np.uint64((1 << 8 * o) - 1) for o in ORDERS] + [word]
-    hashes = [mix(c * np.uint64(8) + np.uint64(o)) for o, c in enumerate(seen)]
+    spread = np.uint64(0x9E3779B97F4A7C15)
+    hashes = [mix(c * np.uint64(8) + np.uint64(o)) * spread for o, c in enumerate(seen)]
     for b in range(8):
-        node = (symbol >> np.uint64(8 - b)) | np.uint64(1 << b)
-        yield ((symbol >> np.uint64(7 - b)) & np.uint64(1)).astype(np.int64), [
-            ((h + node) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-            for h in hashes]
+        node = ((symbol >> np.uint64(8 - b)) | np.uint64(1 << b)) * spread
+        yield ((symbol >> np.uint64(7 - b)) & np.uint64(1)).view(np.int64), [
+            (h + node >> np.uint64(64 - TABLE_BITS)).view(np.int64) for h in hashes]
 
 
 @dataclass(frozen=True)
@@ -93,10 +87,15 @@ class BitMixer:
         total = np.zeros(len(grams))
         for i in range(0, len(grams), SCORED_GRAMS):
             part = total[i:i + SCORED_GRAMS]
+            # log(1 + e^z) is max(z, 0) + log(1 + e^-|z|); the eight logarithms are taken as one.
+            product = np.ones(len(part))
             for b, (bit, slots) in enumerate(bits_of(grams[i:i + SCORED_GRAMS])):
-                odds, gate = self.inputs(slots, b)
-                z = np.einsum("ij,ij->j", self.weights[gate].T, odds)
-                part -= np.logaddexp(0, np.where(bit > 0, -z, z))
+                odds = [self.table.take(s) for s in slots]
+                seen = sum((o != 0).view(np.int8) for o in odds)
+                z = sum(w.take(seen) * o for w, o in zip(self.weights[b::8].T / 256, odds)) * (1 - 2 * bit)
+                part -= np.maximum(z, 0)
+                product *= 1 + np.exp(-np.abs(z))
+            part -= np.log(product)
         return total
 
     def inputs(self, slots: list[np.ndarray], bit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,17 +122,24 @@ def gram_counts(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``text`` and ``part`` (0: predictors, 1: weights).
     """
+    def counted(held):
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        first = np.where(found & np.uint64(1), 0, n)
+        return pa.RecordBatch.from_arrays([pa.array((found >> np.uint64(1)).view(np.int64)), pa.array(first), pa.array(n - first)],
+                                          names=["gram", "seen", "new"])
+
     def count(batches):
+        held = []
         for batch in batches:
             part = batch.column("part").to_numpy(zero_copy_only=False)
             for i, j in segments(batch.column("text"), MERGED_BYTES):
                 packed, starts = contexts(Words(batch.column("text").slice(i, j - i)))
-                own = np.repeat(part[i:j], np.diff(starts)).astype(np.uint64)
-                found, n = np.unique(packed << np.uint64(1) | own, return_counts=True)
-                first = np.where(found & np.uint64(1), 0, n)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((found >> np.uint64(1)).astype(np.int64)), pa.array(first), pa.array(n - first)],
-                    names=["gram", "seen", "new"])
+                held.append(packed << np.uint64(1) | np.repeat(part[i:j], np.diff(starts)).astype(np.uint64))
+                if sum(map(len, held)) > COUNTED_BYTES:
+                    yield counted(held)
+                    held = []
+        if held:
+            yield counted(held)
 
     return (docs.select("text", "part").mapInArrow(count, "gram long, seen long, new long")
             .groupBy("gram").agg(F.sum("seen").alias("seen"), F.sum("new").alias("new")))
@@ -142,18 +148,17 @@ def gram_counts(docs: DataFrame) -> DataFrame:
 def predictor_table(grams: DataFrame, count: str) -> np.ndarray:
     """The log-odds of a 1 in each table slot, from grams that occur ``count`` times."""
     def add(batches):
-        ones = np.zeros((2, 1 << TABLE_BITS), dtype=np.int64)
+        found = np.zeros((1 << TABLE_BITS, 2), dtype=np.int64)
         for batch in batches:
             n = batch.column(1).to_numpy()
             for bit, slots in bits_of(batch.column(0).to_numpy().view(np.uint64)):
                 for s in slots:
-                    np.add.at(ones[0], s, n * (1 - bit))
-                    np.add.at(ones[1], s, n * bit)
-        found = np.flatnonzero(ones.any(axis=0))
-        for i in range(0, len(found), 1 << 18):
-            part = found[i:i + (1 << 18)]
+                    np.add.at(found.reshape(-1), 2 * s + bit, n)
+        used = np.flatnonzero(found.any(axis=1))
+        for i in range(0, len(used), 1 << 18):
+            part = used[i:i + (1 << 18)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part.astype(np.int32)), pa.array(ones[0][part]), pa.array(ones[1][part])],
+                [pa.array(part.astype(np.int32)), pa.array(found[part, 0]), pa.array(found[part, 1])],
                 names=["slot", "zeros", "ones"])
 
     counts = (grams.select("gram", F.col(count).alias("n")).where("n > 0").mapInArrow(add, "slot int, zeros long, ones long")
@@ -213,6 +218,25 @@ def count_tokens(texts: pa.Array, weight: np.ndarray) -> tuple[np.ndarray, np.nd
     return found, np.bincount(back, np.concatenate(counts), minlength=len(found)).astype(np.int64)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct ``values``. For millions of numbers, sorting is much faster than ``np.unique``, which hashes."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])]
+
+
+def places(found: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each of ``values`` stands in ``found``, which is sorted and has all of them."""
+    shift = np.uint64(62 - len(found).bit_length())
+    slots = [(x * np.uint64(0x9E3779B97F4A7C15) >> shift).view(np.int64) for x in (found, values)]
+    table = np.zeros(1 << 64 - int(shift), dtype=np.int32)
+    table[slots[0]] = np.arange(len(found))
+    out = table[slots[1]]
+    # Where several share a slot, the last has it; the others are searched for.
+    others = np.flatnonzero(found[out] != values)
+    out[others] = np.searchsorted(found, values[others])
+    return out
+
+
 def score_texts(docs: DataFrame, train: str = "train") -> DataFrame:
     """Score every row of ``docs``; rows where ``train`` is true are learned from.
 
@@ -232,7 +256,7 @@ def score_texts(docs: DataFrame, train: str = "train") -> DataFrame:
             found, n = count_tokens(batch.column("text"), np.ones(batch.num_rows))
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["token", "n"])
 
-    all_tokens, distinct = (learned.select("text").mapInArrow(vocabulary, "token long, n long").groupBy("token")
+    all_tokens, vocabulary_size = (learned.select("text").mapInArrow(vocabulary, "token long, n long").groupBy("token")
                             .agg(F.sum("n").alias("n")).agg(F.sum("n"), F.count("*")).first())
     all_tokens = all_tokens or 0
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -248,28 +272,27 @@ def score_texts(docs: DataFrame, train: str = "train") -> DataFrame:
 
     counts = (blocked.groupBy("block").applyInArrow(tokens_of_block, "block long, token long, n long")
               .select("block", "token", F.sum("n").over(Window.partitionBy("token")).alias("n")))
-    log_total = np.log10(all_tokens + 0.5 * (distinct + 1))
+    log_total = np.log10(all_tokens + 0.5 * (vocabulary_size + 1))
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        texts, rows = table["text"].combine_chunks(), []
-        grams, logs = np.zeros(0, np.uint64), np.zeros(0)
+        texts, parts, rows = table["text"].combine_chunks(), [], []
         tokens = known["token"].to_numpy().view(np.uint64)
         order = np.argsort(tokens)
         tokens, n = tokens[order], known["n"].to_numpy()[order]
         for i, j in segments(texts, MERGED_BYTES):
             words = Words(texts.slice(i, j - i))
-            c = n[np.searchsorted(tokens, token_rows(words))]
+            c = n[places(tokens, token_rows(words))]
             first = words.first[:-1] + np.arange(j - i)
             packed, starts = contexts(words)
-            own, back = np.unique(packed, return_inverse=True)
-            fresh = np.setdiff1d(own, grams, assume_unique=True)
-            order = np.argsort(np.concatenate([grams, fresh]), kind="stable")
-            grams = np.concatenate([grams, fresh])[order]
-            logs = np.concatenate([logs, shared.value.log_probability(fresh)])[order]
-            found = np.add.reduceat(logs[np.searchsorted(grams, own)][back], starts[:-1]) / _LN10
-            rows.append((words.count + 1, np.add.reduceat((c > 0).astype(np.int64), first),
-                         np.add.reduceat(np.log10(c + 0.5), first) - (words.count + 1) * log_total,
-                         found, -found * np.log2(10) / np.diff(starts)))
+            # Swapped, bytes with the same last context stand together, and so do their table slots.
+            parts.append((packed.byteswap(), starts))
+            rows.append([words.count + 1, np.add.reduceat((c > 0).astype(np.int64), first),
+                         np.add.reduceat(np.log10(c + 0.5), first) - (words.count + 1) * log_total])
+        grams = distinct(np.concatenate([distinct(packed) for packed, _ in parts]))
+        logs = shared.value.log_probability(grams.byteswap())
+        for row, (packed, starts) in zip(rows, parts):
+            found = np.add.reduceat(logs[places(grams, packed)], starts[:-1]) / _LN10
+            row += [found, -found * np.log2(10) / np.diff(starts)]
         columns = [np.concatenate(c) for c in zip(*rows)]
         return pa.table([table["doc_id"], table["train"], *map(pa.array, columns)], names=names)
 

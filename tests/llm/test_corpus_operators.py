@@ -3,13 +3,16 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from attrition.llm import chunks, contamination, lines, mixing, neighbours, quality, repeats, toxicity, urls
-from attrition.llm.language_model import score_texts
+from attrition.llm.language_model import (GATES, PREDICTORS, TABLE_BITS, BitMixer, bits_of, contexts, distinct,
+                                          places, score_texts)
 from attrition.llm.suffixes import suffix_array
+from attrition.llm.textbytes import Words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long, Score double"
 
@@ -195,6 +198,26 @@ def test_language_model_scores_are_probabilities(docs, texts):
     assert by_id[6].n_tokens == len(words(texts[6])) + 1 and by_id[45].n_tokens == 1
 
 
+def test_packed_contexts_and_their_probabilities_equal_plain_ones():
+    """Each byte with up to six before it in its text, and the sum of the bits' logarithms."""
+    made_up = [None, "", " ", "a", "  A b ", "x\n\ny", "é ü", "averylongword z", "\t"]
+    packed, starts = contexts(Words(pa.array(made_up)))
+    plain = ["".join(w + " " for w in words((t or "").lower())).encode() + b"\n" for t in made_up]
+    assert np.diff(starts).tolist() == [len(t) for t in plain]
+    assert packed.tolist() == [int.from_bytes(t[max(0, i - 6):i + 1], "big") for t in plain for i in range(len(t))]
+    grams = distinct(packed)
+    assert grams.tolist() == sorted(set(packed.tolist()))
+    assert (grams[places(grams, packed)] == packed).all()
+    rng = np.random.default_rng(4)
+    model = BitMixer(rng.integers(-2000, 2000, 1 << TABLE_BITS).astype(np.int16), rng.random((GATES, PREDICTORS)))
+    total = np.zeros(len(grams))
+    for b, (bit, slots) in enumerate(bits_of(grams)):
+        odds, gate = model.inputs(slots, b)
+        z = (model.weights[gate].T * odds).sum(axis=0)
+        total -= np.logaddexp(0, np.where(bit > 0, -z, z))
+    assert np.allclose(model.log_probability(grams), total, rtol=1e-12)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert neighbours.near_duplicates(none).count() == 0
